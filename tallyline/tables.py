@@ -1,0 +1,10 @@
+"""Readers for the raw input tables, one Parquet dataset per table under a base folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read ``<base>/<name>.parquet``. Column pruning and filters reach the scan lazily."""
+    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
