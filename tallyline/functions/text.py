@@ -34,7 +34,7 @@ def nth_position(col: Column, sub: str, n: int) -> Column:
 
     pos = F.locate(sub, col, 1)
     for _ in range(n - 1):
-        pos = F.when(pos > 0, F.locate(sub, col, pos + 1)).otherwise(F.lit(0))
+        pos = F.when(pos > 0, F.call_function("locate", F.lit(sub), col, pos + 1)).otherwise(F.lit(0))
     return F.when(col.isNotNull(), pos)
 
 

@@ -86,3 +86,6 @@ WITH d AS ({CARD_DETAILS_SQL}), s AS ({MEMBER_SCORES_SQL})
 SELECT d.card_id, d.member_id, d.member_joining_dt, d.card_purchase_dt, d.country, d.city, s.score
 FROM d LEFT JOIN s ON d.member_id = s.member_id
 """
+
+# DuckDB reference: the first import into an empty target appends every source row.
+FIRST_IMPORT_SQL = "SELECT * FROM card_members WHERE member_id > 0"

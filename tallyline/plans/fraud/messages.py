@@ -71,14 +71,14 @@ def decode_pos_messages(spark: SparkSession, base: str) -> DataFrame:
     return accepted(decode(read_messages(spark, base))).select(*ACCEPTED_COLUMNS)
 
 
-# DuckDB reference: accepted messages.
-DECODED_MESSAGES_SQL = r"""
+# DuckDB reference: every message with its typed fields and raw text.
+DECODE_BASE_SQL = r"""
 WITH m AS (
   SELECT msg_id, broker_ts, decode(value) AS raw FROM pos_messages
 ), j AS (
   SELECT *, CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw::JSON END AS js FROM m
 ), f AS (
-  SELECT msg_id, broker_ts, js,
+  SELECT msg_id, broker_ts, js, raw,
     CASE WHEN json_type(js, '$.card_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(js, '$.card_id') AS BIGINT) END AS card_id,
     CASE WHEN json_type(js, '$.member_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(js, '$.member_id') AS BIGINT)
          WHEN json_type(js, '$.member_id') = 'VARCHAR' AND regexp_full_match(json_extract_string(js, '$.member_id'), '\d{1,18}')
@@ -97,6 +97,23 @@ WITH m AS (
 )
 SELECT msg_id, broker_ts, card_id, member_id, amount, pos_id,
   CASE WHEN length(CAST(pc AS VARCHAR)) >= 5 THEN CAST(pc AS VARCHAR) ELSE lpad(CAST(pc AS VARCHAR), 5, '0') END AS postcode,
-  ts AS transaction_dt
-FROM p WHERE js IS NOT NULL AND card_id IS NOT NULL AND amount IS NOT NULL AND ts IS NOT NULL
+  ts AS transaction_dt, raw,
+  CASE WHEN js IS NULL THEN 'bad_json' WHEN card_id IS NULL THEN 'no_card' WHEN amount IS NULL THEN 'no_amount'
+       WHEN ts IS NULL THEN 'bad_time' END AS reason
+FROM p
+"""
+
+# DuckDB reference: accepted messages.
+DECODED_MESSAGES_SQL = f"""
+SELECT msg_id, broker_ts, card_id, member_id, amount, pos_id, postcode, transaction_dt
+FROM ({DECODE_BASE_SQL}) WHERE reason IS NULL
+"""
+
+# DuckDB reference: rejected messages with their reason.
+REJECTED_MESSAGES_SQL = f"SELECT msg_id, raw, reason FROM ({DECODE_BASE_SQL}) WHERE reason IS NOT NULL"
+
+# DuckDB reference: accepted messages with redeliveries removed (lowest msg_id per value).
+INCOMING_SQL = f"""
+SELECT * FROM ({DECODE_BASE_SQL}) WHERE reason IS NULL
+AND msg_id IN (SELECT min(msg_id) FROM ({DECODE_BASE_SQL}) WHERE reason IS NULL GROUP BY raw)
 """

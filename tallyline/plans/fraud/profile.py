@@ -87,9 +87,10 @@ def refresh_card_lookup(spark: SparkSession, base: str, cutoff: str = "2025-06-0
     return spark.table(name)
 
 
-# DuckDB reference: card profiles.
-CARD_PROFILE_SQL = f"""
-WITH t AS ({LOADED_TRANSACTIONS_SQL}), s AS ({MEMBER_SCORES_SQL}),
+def card_profile_sql(txn_sql: str) -> str:
+    """DuckDB reference for card profiles over the transactions of ``txn_sql``."""
+    return f"""
+WITH t AS ({txn_sql}), s AS ({MEMBER_SCORES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY transaction_dt DESC) rn FROM t),
 top AS (SELECT * FROM r WHERE rn <= 10),
 z AS (SELECT card_id, postcode AS last_txn_zip FROM r WHERE rn = 1),
@@ -102,9 +103,24 @@ FROM k JOIN sd USING (card_id) JOIN z USING (card_id)
 GROUP BY k.card_id, k.member_id
 """
 
-# DuckDB reference: the lookup, one profile per card.
-CARD_LOOKUP_SQL = f"""
+
+def card_lookup_sql(txn_sql: str) -> str:
+    """DuckDB reference for the lookup: one profile per card."""
+    return f"""
 SELECT card_id, member_id, ucl, score, last_txn_time, last_txn_zip FROM (
   SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY last_txn_time DESC, member_id DESC) rn
-  FROM ({CARD_PROFILE_SQL})) WHERE rn = 1
+  FROM ({card_profile_sql(txn_sql)})) WHERE rn = 1
+"""
+
+
+CARD_PROFILE_SQL = card_profile_sql(LOADED_TRANSACTIONS_SQL)
+CARD_LOOKUP_SQL = card_lookup_sql(LOADED_TRANSACTIONS_SQL)
+
+# DuckDB reference: a lookup from transactions before the cutoff, merged with fresh profiles.
+REFRESHED_LOOKUP_SQL = f"""
+WITH e AS ({card_lookup_sql(f"SELECT * FROM ({LOADED_TRANSACTIONS_SQL}) WHERE transaction_dt < TIMESTAMP '2025-06-01 00:00:00'")}),
+f AS ({CARD_LOOKUP_SQL}),
+u AS (SELECT *, 0 AS fresh FROM e UNION ALL SELECT *, 1 AS fresh FROM f)
+SELECT card_id, member_id, ucl, score, last_txn_time, last_txn_zip FROM (
+  SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY last_txn_time DESC, fresh DESC) rn FROM u) WHERE rn = 1
 """

@@ -32,8 +32,8 @@ from ...functions.geo import haversine_km
 from ...operators.dedup import keep_first
 from ...operators.ordering import asc
 from ...operators.sequence import hour_bucket, last_before
-from .messages import accepted, decode, read_messages
-from .profile import card_lookup
+from .messages import INCOMING_SQL, accepted, decode, read_messages
+from .profile import CARD_LOOKUP_SQL, card_lookup
 from .schemas import GEO
 
 MIN_SCORE = 200
@@ -170,3 +170,14 @@ def rule_travel_speed(spark: SparkSession, base: str) -> DataFrame:
     return score_events(prepared_events(spark, base), "always").select(
         "msg_id", "card_id", "distance_km", "hours", "speed_rule"
     )
+
+
+CREDIT_SCORE_RULE_SQL = f"""
+SELECT i.msg_id, i.card_id, l.score, coalesce(l.score < 200, false) AS score_rule
+FROM ({INCOMING_SQL}) i LEFT JOIN ({CARD_LOOKUP_SQL}) l ON i.card_id = l.card_id
+"""
+
+AMOUNT_LIMIT_RULE_SQL = f"""
+SELECT i.msg_id, i.card_id, i.amount, l.ucl, coalesce(CAST(i.amount AS DOUBLE) > l.ucl, false) AS amount_rule
+FROM ({INCOMING_SQL}) i LEFT JOIN ({CARD_LOOKUP_SQL}) l ON i.card_id = l.card_id
+"""
