@@ -32,7 +32,7 @@ from ...functions.geo import haversine_km
 from ...operators.dedup import keep_first
 from ...operators.ordering import asc
 from ...operators.sequence import hour_bucket, last_before
-from .messages import INCOMING_SQL, accepted, decode, read_messages
+from .messages import DECODED_MESSAGES_SQL, INCOMING_SQL, accepted, decode, read_messages
 from .profile import CARD_LOOKUP_SQL, card_lookup
 from .schemas import GEO
 
@@ -181,3 +181,9 @@ AMOUNT_LIMIT_RULE_SQL = f"""
 SELECT i.msg_id, i.card_id, i.amount, l.ucl, coalesce(CAST(i.amount AS DOUBLE) > l.ucl, false) AS amount_rule
 FROM ({INCOMING_SQL}) i LEFT JOIN ({CARD_LOOKUP_SQL}) l ON i.card_id = l.card_id
 """
+
+STREAM_ENRICH_SQL = f"""
+SELECT d.msg_id, d.card_id, d.member_id, d.amount, d.postcode, d.transaction_dt, l.ucl, l.score, l.last_txn_time,
+  l.last_txn_zip
+FROM ({DECODED_MESSAGES_SQL}) d LEFT JOIN ({CARD_LOOKUP_SQL}) l ON d.card_id = l.card_id
+"""

@@ -1,0 +1,64 @@
+"""The per-card scoring fold used by the streaming job, on one card's events of a micro-batch.
+
+Events arrive in msg_id order. A late event (older than the card's state) is
+scored against the state and never changes it; a genuine on-time event becomes
+the state. The state is only (time, postcode, latitude, longitude) per card.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+RADIUS_KM = 6371.0
+
+
+def _haversine(lat1, lon1, lat2, lon2) -> float | None:
+    if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in (lat1, lon1, lat2, lon2)):
+        return None
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2
+    return 2 * RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))
+
+
+def _val(v):
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return v
+
+
+def score_card(key, batches: Iterator[pd.DataFrame], state, max_speed: float = 1000.0) -> Iterator[pd.DataFrame]:
+    """``applyInPandasWithState`` function: score one card's events and carry its last place."""
+    events = pd.concat(list(batches), ignore_index=True).sort_values("msg_id", kind="stable")
+    if state.exists:
+        last_ts, last_pc, last_lat, last_lon = state.get
+    else:
+        first = events.iloc[0]
+        last_ts, last_pc = _val(first["last_txn_time"]), _val(first["last_txn_zip"])
+        last_lat, last_lon = _val(first["l_lat"]), _val(first["l_lon"])
+    speed_rules, lates, statuses = [], [], []
+    for row in events.itertuples(index=False):
+        ts = pd.Timestamp(row.transaction_dt)
+        speed, late = False, False
+        if last_ts is not None:
+            late = ts < pd.Timestamp(last_ts)
+            dist = _haversine(last_lat, last_lon, _val(row.lat), _val(row.lon))
+            hours = abs((ts - pd.Timestamp(last_ts)).total_seconds()) / 3600.0
+            speed = dist is not None and dist > max_speed * hours
+        fraud = bool(row.score_rule) or bool(row.amount_rule) or speed
+        if not late and not fraud:
+            last_ts, last_pc, last_lat, last_lon = ts, _val(row.postcode), _val(row.lat), _val(row.lon)
+        speed_rules.append(speed)
+        lates.append(late)
+        statuses.append("FRAUD" if fraud else "GENUINE")
+    if last_ts is not None:
+        state.update((pd.Timestamp(last_ts), last_pc, last_lat, last_lon))
+    out = events[["msg_id", "card_id", "member_id", "transaction_dt", "amount", "postcode", "pos_id",
+                  "score_rule", "amount_rule"]].copy()
+    out["speed_rule"] = np.array(speed_rules, dtype=bool)
+    out["is_late"] = np.array(lates, dtype=bool)
+    out["status"] = statuses
+    yield out
