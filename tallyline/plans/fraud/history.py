@@ -119,3 +119,7 @@ SELECT CAST(card_id AS VARCHAR) || '~' || strftime(transaction_dt, '%Y-%m-%d %H:
        card_id, transaction_dt, amount, status
 FROM ({LOADED_TRANSACTIONS_SQL}) WHERE starts_with(CAST(card_id AS VARCHAR) || '~', '{FLEET_CARD}~')
 """
+
+EXPORTED_TRANSACTIONS_SQL = f"""
+SELECT card_id, member_id, amount, postcode, pos_id, transaction_dt, status FROM ({LOADED_TRANSACTIONS_SQL})
+"""
