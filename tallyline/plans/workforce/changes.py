@@ -215,26 +215,3 @@ SEQUENCE_KEYS_SQL = f"""
 SELECT CAST(207 + row_number() OVER (ORDER BY hire_date, employee_id) - 1 AS BIGINT) AS new_id, employee_id, hire_date
 FROM ({DEDUP_STAFF_SQL})
 """
-
-DEFAULTS_SQL = f"""
-SELECT employee_id, salary, coalesce(commission_pct, CAST(0.15 AS DECIMAL(2,2))) AS rate,
-  CAST(salary * coalesce(commission_pct, CAST(0.15 AS DECIMAL(2,2))) AS DECIMAL(11,4)) AS commission_amount
-FROM ({DEDUP_STAFF_SQL})
-"""
-
-BANDS_SQL = f"""
-SELECT employee_id, salary, CASE WHEN salary IS NULL THEN 'unknown' WHEN salary < 5000 THEN 'low'
-  WHEN salary < 10000 THEN 'mid' ELSE 'high' END AS band FROM ({DEDUP_STAFF_SQL})
-"""
-
-HIRE_FORMATS_SQL = f"""
-SELECT employee_id, hire_date, strftime(hire_date, '%Y/%d/%m') AS ymd, upper(strftime(hire_date, '%d/%b/%Y')) AS dmy,
-  upper(strftime(hire_date, '%a')) AS weekday, upper(strftime(hire_date, '%-d-%b-%Y')) AS short_text,
-  hire_date AS parsed FROM ({DEDUP_STAFF_SQL})
-"""
-
-SHOPPER_CLEANUP_SQL = """
-SELECT customer_id, rtrim(customer_fname, ' ') AS fname_rtrim, ltrim(customer_fname, ' ') AS fname_ltrim,
-  trim(customer_fname, ' ') AS fname_trim, upper(customer_lname) AS lname_upper, lower(customer_lname) AS lname_lower
-FROM shoppers
-"""
