@@ -53,7 +53,7 @@ LEDGER_COLUMNS = ["card_id", "transaction_dt", "msg_id", "member_id", "amount",
 def file_message_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """Swipe messages landed as Parquet files with the broker's columns (a stand-in for the topic)."""
-    reader = spark.readStream.schema(MESSAGES).format("parquet")
+    reader = spark.readStream.schema(MESSAGES).format("parquet").option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
