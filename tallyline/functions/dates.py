@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text layouts accepted for transaction times, as regular expressions with groups in
-# (year, month, day, hour, minute, second) order after reordering below.
-DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
-YEAR_FIRST = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-_GROUPS = {
-    DAY_FIRST: (3, 2, 1),
-    YEAR_FIRST: (1, 2, 3),
+# Fixed-width text layouts accepted for transaction times: ``dd-MM-yyyy HH:mm:ss`` and
+# ``yyyy-MM-dd HH:mm:ss``.
+DAY_FIRST = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
+YEAR_FIRST = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+# 1-based (start, length) of year, month, day, hour, minute and second in each layout.
+_FIELDS = {
+    DAY_FIRST: ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2), (18, 2)),
+    YEAR_FIRST: ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
 }
 
 
@@ -23,15 +24,9 @@ def strict_timestamp(text: Column, layout: str) -> Column:
     calendar instant (``31-02-2025`` and hour 24 give null). The result does not
     depend on the session time zone.
     """
-    y, m, d = _GROUPS[layout]
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, layout, i).cast("int")
-
-    made = F.call_function(
-        "try_make_timestamp_ntz", part(y), part(m), part(d), part(4), part(5), part(6).cast("decimal(8,6)")
-    )
-    return F.when(text.rlike(layout), made)
+    parts = [F.substring(text, start, length).cast("int") for start, length in _FIELDS[layout]]
+    # One pattern test, then fixed-position fields: far cheaper than a regex per field.
+    return F.when(text.rlike(layout), F.call_function("try_make_timestamp_ntz", *parts))
 
 
 def first_timestamp(text: Column, layouts: list[str]) -> Column:

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from .ordering import Spec, rank_struct, sort_columns
 
 
-def keep_first(df: DataFrame, keys: list[str], spec: Spec) -> DataFrame:
-    """The first row of each key under ``spec``; all columns kept, in the input order."""
+def keep_first(df: DataFrame, keys: list[str], spec: Spec, combine: bool = True) -> DataFrame:
+    """The first row of each key under ``spec``; all columns kept, in the input order.
+
+    ``combine=True`` (for keys that may be hot) aggregates with a map-side step;
+    ``combine=False`` (for nearly unique keys, where combining saves nothing)
+    shuffles the rows and picks the first with a window after the shuffle.
+    """
     cols = df.columns
     rest = [c for c in cols if c not in keys]
     order = rank_struct(df, spec)
-    if order is None or not rest:
+    if order is None or not rest or not combine:
         return first_by_window(df, keys, spec)
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col("_row." + c).alias(c) for c in rest]).select(*cols)

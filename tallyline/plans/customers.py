@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import strict_timestamp
+from ..functions.dates import YEAR_FIRST, strict_timestamp
 from ..operators.dedup import keep_first
 from ..operators.ordering import desc
 from ..session import table_name, work_dir
@@ -106,8 +106,7 @@ def import_customers_to_table(spark: SparkSession, base: str) -> DataFrame:
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Landed order rows with ``order_ts`` and a reject reason for dates that do not parse."""
-    ts = strict_timestamp(F.regexp_replace(F.col("order_date"), r"\.\d+$", ""),
-                          r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$")
+    ts = strict_timestamp(F.regexp_replace(F.col("order_date"), r"\.\d+$", ""), YEAR_FIRST)
     ts = F.when(F.col("order_date").rlike(ORDER_TIME), ts)
     return raw.select(
         "order_id", "order_date", ts.alias("order_ts"), "order_customer_id",

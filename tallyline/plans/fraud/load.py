@@ -51,7 +51,8 @@ def typed_rows(classified: DataFrame) -> DataFrame:
 
 def clean_transactions(staging: DataFrame) -> DataFrame:
     """The loaded transaction table: one row per (card_id, transaction_dt)."""
-    return keep_first(typed_rows(classify_staged(staging)), ["card_id", "transaction_dt"], REPEAT_ORDER).select(
+    rows = typed_rows(classify_staged(staging))
+    return keep_first(rows, ["card_id", "transaction_dt"], REPEAT_ORDER, combine=False).select(
         *TRANSACTION_COLUMNS
     )
 

@@ -80,7 +80,7 @@ def dedup_order(df: DataFrame):
 
 def deduplicated_staff(df: DataFrame) -> DataFrame:
     """One row per employee_id, keeping the row first in ``dedup_order``."""
-    return keep_first(df, ["employee_id"], dedup_order(df))
+    return keep_first(df, ["employee_id"], dedup_order(df), combine=False)
 
 
 def clean_staff(spark: SparkSession, base: str) -> DataFrame:

@@ -73,3 +73,36 @@ def table_name(prefix: str) -> str:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "local_path", "is_local", "table_name"]
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (what ``--py-files`` does), once per session.
+
+    Jobs that run pandas functions on executors call this; when the package is
+    already installed on the cluster the extra copy is harmless.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    import io
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tallyline", os.path.relpath(full, root)))
+    target = local_path(work_dir(spark, "python"))
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "tallyline.zip")
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)

@@ -23,6 +23,7 @@ from ..plans.fraud.messages import ACCEPTED_COLUMNS, decode
 from ..plans.fraud.profile import LOOKUP_COLUMNS
 from ..plans.fraud.schemas import LOOKUP, MESSAGES
 from ..plans.fraud.scoring import base_rules, enrich
+from ..session import ship_package
 from .fold import score_card
 
 SCORED = T.StructType([
@@ -137,6 +138,7 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 def scored_stream(messages: DataFrame, lookup: DataFrame, geo: DataFrame) -> DataFrame:
     """Score the stream in arrival order with per-card state seeded from the (static) lookup."""
+    ship_package(messages.sparkSession)
     enriched = base_rules(enrich(decoded_stream(messages), lookup, geo))
     cols = ["msg_id", "card_id", "member_id", "transaction_dt", "amount", "postcode", "pos_id", "score_rule",
             "amount_rule", "lat", "lon", "last_txn_time", "last_txn_zip", "l_lat", "l_lon"]
