@@ -19,7 +19,9 @@ recurrence is solved exactly by iteration: start by assuming every swipe that
 passes the score and amount rules is genuine, score, and repeat with the verdicts
 just computed until no verdict changes. Each round fixes at least the next swipe of
 every card, and the fixed point is unique, so the result equals the sequential
-fold; in practice two or three rounds suffice. Each round is checkpointed.
+fold. Most cards settle in two or three rounds; a card whose verdicts form a long
+chain (each depending on the one before) needs a round per link. Each round is
+checkpointed, so the plan never grows and a lost executor costs one round.
 """
 
 from __future__ import annotations
