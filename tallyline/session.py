@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Applications that already carry the package.
+_SHIPPED: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "tallyline", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC, AQE, Arrow."""
     builder = SparkSession.builder.appName(app_name)
@@ -63,46 +69,29 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 def table_name(prefix: str) -> str:
     """A catalog table name that does not collide with other runs in the same session."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "local_path", "is_local", "table_name"]
-
-
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (what ``--py-files`` does), once per session.
+    """Make this package importable by Python workers (what ``--py-files`` does), once per application.
 
-    Jobs that run pandas functions on executors call this; when the package is
-    already installed on the cluster the extra copy is harmless.
+    Jobs that run Python functions on executors call this; when the package is
+    already installed on the cluster the extra copy is harmless. The archive is written
+    to a local file of the driver, whatever file system ``spark.checkpoint.dir`` names:
+    Spark itself carries it to the executors.
     """
-    key = id(spark.sparkContext)
-    if key in _SHIPPED:
+    application = spark.sparkContext.applicationId
+    if application in _SHIPPED:
         return
-    import io
-    import os
-    import zipfile
-
     root = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+    path = os.path.join(tempfile.mkdtemp(prefix="tallyline-py-"), "tallyline.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("tallyline", os.path.relpath(full, root)))
-    target = local_path(work_dir(spark, "python"))
-    os.makedirs(target, exist_ok=True)
-    path = os.path.join(target, "tallyline.zip")
-    with open(path, "wb") as fh:
-        fh.write(buf.getvalue())
+                    archive.write(full, os.path.join("tallyline", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(path)
-    _SHIPPED.add(key)
+    _SHIPPED.add(application)
