@@ -1,7 +1,8 @@
 """Removing passages that occur more than once, found in suffix trees partitioned by prefix.
 
 A window of N words repeats if two suffixes of the corpus share their first N words, that is if they lie
-below the same internal node at least N deep in the corpus's suffix tree. The tree is built in parts:
+below the same internal node at least N deep in the corpus's suffix tree. Of equal texts, one stands for all
+in the tree, which is built in parts:
 
 1. Every window has an anchor, the phrase in it with the least hash. A suffix's prefix runs to the end of
    its anchor, so its length varies, and equal windows have equal prefixes. Suffixes whose anchor
@@ -28,11 +29,13 @@ from tallyline.llm.rows import read_documents, saved
 from tallyline.session import ship_package
 
 #: Words of an anchor.
-PHRASE = 8
+PHRASE = 6
 #: Stretches of words that a group can have before its prefixes grow to whole windows.
 GROUP_STRETCHES = 4_000
 #: Suffixes sorted at once; with 35 words each these are some 10 MB.
 SORTED_SUFFIXES = 40_000
+#: Number of windows that stands for all windows of a text.
+WHOLE_TEXT = 2**30
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,19 +63,27 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def find_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """All stretches of windows with a common anchor: doc, digest, anchor, start, windows."""
+    """All stretches of windows with a common anchor: doc, digest, anchor, start, windows, again.
+
+    ``again``: the text has another stretch with this anchor.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             parts = [anchors(word_hashes((t.as_py() or "").encode().split()), window) for t in batch.column("text")]
             sizes = [len(part[0]) for part in parts]
+            again = []
+            for part in parts:
+                _, place, times = np.unique(part[0], return_inverse=True, return_counts=True)
+                again.append(times[place] > 1)
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("doc", "digest")),
                  pa.array(np.concatenate([p[0] for p in parts])),
-                 *(pa.array(np.concatenate([p[n] for p in parts]).astype(np.int32)) for n in (1, 2))],
-                ["doc", "digest", "anchor", "start", "windows"])
+                 *(pa.array(np.concatenate([p[n] for p in parts]).astype(np.int32)) for n in (1, 2)),
+                 pa.array(np.concatenate(again))],
+                ["doc", "digest", "anchor", "start", "windows", "again"])
 
-    return texts.mapInArrow(found, "doc long, digest long, anchor long, start int, windows int")
+    return texts.mapInArrow(found, "doc long, digest long, anchor long, start int, windows int, again boolean")
 
 
 def cut_suffixes(located: DataFrame, window: int) -> DataFrame:
@@ -198,12 +209,20 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"),
                         F.xxhash64("text").alias("digest"), "text")
     stretches = saved(find_anchors(texts.select("doc", "digest", "text"), window), "anchors")
-    common = (stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-              .select("anchor", (F.col("n") > GROUP_STRETCHES).alias("large")))
+    # Of equal texts one stands for all in the trees. In the others, and in it, every window repeats.
+    firsts = stretches.where("start = 0").select("doc", "digest")
+    equal = firsts.groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
+    common = (stretches.groupBy("anchor")
+              .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("again").alias("again"),
+                   F.count("*").alias("n"))
+              .where("low <> high or again").select("anchor", (F.col("n") > GROUP_STRETCHES).alias("large")))
     wanted = (stretches.join(common, "anchor").groupBy("doc", "digest")
-              .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("stretches")))
+              .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("stretches"))
+              .join(equal.select("doc", "digest"), ["doc", "digest"]))
     located = texts.join(wanted, ["doc", "digest"]).select("doc", "digest", "text", "stretches")
-    runs = (read_subtrees(cut_suffixes(located, window), window).groupBy("doc", "digest")
+    copied = (firsts.join(equal.where("n > 1").select("digest"), "digest")
+              .select("doc", "digest", F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("windows")))
+    runs = (read_subtrees(cut_suffixes(located, window), window).union(copied).groupBy("doc", "digest")
             .agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
