@@ -219,7 +219,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     wanted = (stretches.join(common, "anchor").groupBy("doc", "digest")
               .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("stretches"))
               .join(equal.select("doc", "digest"), ["doc", "digest"]))
-    located = texts.join(wanted, ["doc", "digest"]).select("doc", "digest", "text", "stretches")
+    # With all columns of texts, unused ones too, the shuffle of texts serves this join and the last one.
+    located = texts.join(wanted, ["doc", "digest"]).select("doc_id", "doc", "digest", "text", "stretches")
     copied = (firsts.join(equal.where("n > 1").select("digest"), "digest")
               .select("doc", "digest", F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("windows")))
     runs = (read_subtrees(cut_suffixes(located, window), window).union(copied).groupBy("doc", "digest")
