@@ -10,6 +10,8 @@ import re
 SPACE = r"\t-\r \x85\xa0  -     　"
 #: A word with at most one blank before it, or white space up to there. No token crosses a segment's border.
 SEGMENT = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Pieces of a segment within which pairs merge: contractions, letters, digits, other signs, white space.
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Segments kept per Python worker, and the longest one kept; beyond, they are worked out again.
 KEPT_SEGMENTS, KEPT_LENGTH = 1_000_000, 64
 
@@ -57,3 +59,21 @@ def splits_at_spaces(spec: dict) -> bool:
 
 def parsed(text: str) -> dict:
     return json.loads(text)
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in the vocabulary: printable ones for themselves, the rest from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
+
+
+def byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Ids of all tokens by their bytes, if ids rise in the order of merges, so that they serve as ranks."""
+    vocab, letters = spec["model"]["vocab"], {letter: b for b, letter in enumerate(byte_letters())}
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+    merged = [vocab["".join(pair)] for pair in pairs]
+    if not letters.keys() <= vocab.keys() or sorted(set(merged)) != merged or max(vocab[c] for c in letters) > min(merged, default=0):
+        return None
+    added = {t["content"] for t in spec.get("added_tokens") or []}
+    return {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}

@@ -7,16 +7,20 @@ tree over remaining room finds that sequence.
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tallyline.llm.byte_pairs import (SEGMENT, Remembered, parsed, read_tokenizer, special_strings, splits_at_spaces,
-                                      tokenizer_file)
+from tallyline.llm.byte_pairs import (PIECE, SEGMENT, Remembered, byte_ranks, parsed, read_tokenizer, special_strings,
+                                      splits_at_spaces, tokenizer_file)
 from tallyline.llm.rows import read_documents
 from tallyline.session import ship_package
 
@@ -81,22 +85,33 @@ def pack(lengths: list[int], size: int) -> Iterator[tuple[int, int, int, int, in
         open_.add(fit[0], fit[1] - length)
 
 
+@lru_cache(maxsize=1)
 def encoder(description: str) -> Callable[[str], bytes]:
-    """Maps a text to its token ids, as little-endian unsigned 32-bit numbers."""
-    from tokenizers import Tokenizer
+    """Maps a text to its token ids, as little-endian unsigned 32-bit numbers.
 
+    It stays with the Python worker, whose later tasks find most words known.
+    """
     tokenizer, spec = Tokenizer.from_str(description), parsed(description)
 
     def encoded(text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in tokenizer.encode(text, add_special_tokens=False).ids)
+        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
     if not splits_at_spaces(spec):
         return encoded
-    special, known = special_strings(spec), Remembered(encoded)
+    if ranks := byte_ranks(spec):  # the same merges, several times as fast
+        merges = tiktoken.Encoding("words", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
+        known = Remembered(lambda segment: id_bytes(merges.encode_ordinary(segment)))
+    else:
+        known = Remembered(encoded)
+    special = special_strings(spec)
     return lambda text: (encoded(text) if special and special.search(text)
                          else b"".join(map(known.__getitem__, SEGMENT.findall(text))))
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0) -> DataFrame:
     """Tokenize documents, end each with ``end_id`` and pack them into sequences of at most ``size`` ids.
 

@@ -8,27 +8,18 @@ adjacent pair of lowest rank, and a linked list of symbols joins it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.llm.byte_pairs import (SEGMENT, Remembered, parsed, read_tokenizer, special_strings, splits_at_spaces,
-                                      tokenizer_file)
+from tallyline.llm.byte_pairs import (PIECE, SEGMENT, Remembered, byte_letters, parsed, read_tokenizer, special_strings,
+                                      splits_at_spaces, tokenizer_file)
 from tallyline.llm.rows import read_documents
 from tallyline.session import ship_package
 
-#: Pieces within which pairs merge: contractions, letters, digits, other signs, white space.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: printable ones for themselves, the rest from 256 on."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
 
 class TokenCounter:
     """Counts the tokens of texts as the tokenizer of the given JSON description makes them."""
@@ -41,7 +32,8 @@ class TokenCounter:
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self.letters = byte_letters()
         self.special = special_strings(spec)
-        self.known = Remembered(lambda segment: sum(map(self.merged, PIECE.findall(segment))))
+        self.pieces = regex.compile(PIECE).findall
+        self.known = Remembered(lambda segment: sum(map(self.merged, self.pieces(segment))))
 
     def merged(self, piece: str) -> int:
         """Number of symbols left of a piece once no adjacent pair has a rank."""
@@ -74,6 +66,12 @@ class TokenCounter:
         return sum(map(self.known.__getitem__, SEGMENT.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def token_counter(description: str) -> TokenCounter:
+    """A counter that stays with the Python worker, whose later tasks find most words known."""
+    return TokenCounter(description)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
     """Size of every document: doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens).
 
@@ -85,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     description = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(description.value)
+        counter = token_counter(description.value)
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             tokens = [counter.count(t) for t in texts]
