@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Fixed-width text layouts accepted for transaction times: ``dd-MM-yyyy HH:mm:ss`` and
 # ``yyyy-MM-dd HH:mm:ss``.
-DAY_FIRST = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
-YEAR_FIRST = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DAY_FIRST = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:[0-5]\d\z"
+YEAR_FIRST = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 # 1-based (start, length) of year, month, day, hour, minute and second in each layout.
 _FIELDS = {
@@ -21,7 +21,7 @@ def strict_timestamp(text: Column, layout: str) -> Column:
     """Parse ``text`` in exactly ``layout`` into a timestamp without zone.
 
     Returns null unless the whole text matches the layout and names a real
-    calendar instant (``31-02-2025`` and hour 24 give null). The result does not
+    calendar instant (``31-02-2025``, hour 24 and second 60 give null). The result does not
     depend on the session time zone.
     """
     parts = [F.substring(text, start, length).cast("int") for start, length in _FIELDS[layout]]

@@ -44,19 +44,10 @@ def text_after_nth(col: Column, sub: str, n: int) -> Column:
     return F.when(pos > 0, F.substr(col, pos + 1)).otherwise(col)
 
 
-def empty_as_null(col: Column) -> Column:
-    """Treat empty text as missing, as a load from a system that stores '' as null would."""
-    return F.when(col != "", col)
-
-
 def is_missing(col: Column) -> Column:
     """True for null or empty text."""
     return col.isNull() | (col.cast("string") == "")
 
 
-def all_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
-
-
 def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)

@@ -1,6 +1,6 @@
 """One row per key, chosen by an explicit order.
 
-``keep_first`` plans as a hash aggregate with a partial (map-side) step, so a key
+``keep_first`` plans as an aggregate with a partial (map-side) step, so a key
 holding a large share of the rows is reduced before the shuffle instead of being
 sorted in one task. Only orders that cannot be encoded as a struct fall back to a
 ``row_number`` window.
@@ -41,12 +41,6 @@ def number_within_key(df: DataFrame, keys: list[str], spec: Spec, name: str = "n
     return df.withColumn(name, F.row_number().over(w))
 
 
-def split_first(df: DataFrame, keys: list[str], spec: Spec) -> tuple[DataFrame, DataFrame]:
-    """(first row of each key, every other row); together they are the input."""
-    numbered = number_within_key(df, keys, spec, "_rn")
-    return numbered.where("_rn = 1").drop("_rn"), numbered.where("_rn > 1").drop("_rn")
-
-
 def nth_within_key(df: DataFrame, keys: list[str], spec: Spec, n: int) -> DataFrame:
     """The ``n``-th row of each key that has at least ``n`` rows."""
     return number_within_key(df, keys, spec, "_rn").where(F.col("_rn") == n).drop("_rn")

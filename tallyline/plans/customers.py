@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..functions.dates import YEAR_FIRST, strict_timestamp
 from ..operators.dedup import keep_first
 from ..operators.ordering import desc
-from ..session import table_name, work_dir
+from ..session import work_dir
 from ..sources.tables import write_table
 
 ORDERS = T.StructType([
@@ -30,12 +30,12 @@ CUSTOMERS = T.StructType([
     T.StructField("customer_zipcode", T.StringType()),
 ])
 
-ORDER_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
+ORDER_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?\z"
 JOINED_COLUMNS = ["customer_id", "customer_fname", "customer_lname", "order_id", "order_date"]
 
 
 def read_orders(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(ORDERS).parquet(f"{base.rstrip('/')}/web_orders.parquet")
+    return spark.read.schema(ORDERS).parquet(orders_path(base))
 
 
 def read_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -59,11 +59,7 @@ def join_customers(closed_orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def latest_per_customer(joined: DataFrame) -> DataFrame:
-    """The latest order of each customer (order_date as text, then order_id), by aggregation.
-
-    Customers are skewed (a few order far more), so the choice is an aggregate with
-    a map-side partial step rather than a window that would sort a hot customer's
-    orders in one task.
+    """The latest order of each customer (order_date as text, then order_id).
     """
     return keep_first(joined, ["customer_id"], [desc("order_date"), desc("order_id")])
 
@@ -83,9 +79,8 @@ def customer_orders(spark: SparkSession, base: str) -> DataFrame:
     return join_customers(closed(read_orders(spark, base)), read_customers(spark, base))
 
 
-def customer_360_lookup(spark: SparkSession, base: str) -> DataFrame:
+def customer_360_lookup(spark: SparkSession, base: str, name: str = "customer_360") -> DataFrame:
     """Publish the lookup as a catalog table keyed by customer_id; a rerun replaces it."""
-    name = table_name("customer_360")
     df = latest_per_customer(customer_orders(spark, base))
     write_table(df.repartition("customer_id").sortWithinPartitions("customer_id"), name,
                 work_dir(spark, "customer_360_lookup"))
@@ -96,9 +91,8 @@ def orphan_orders(spark: SparkSession, base: str) -> DataFrame:
     return without_customer(read_orders(spark, base), read_customers(spark, base))
 
 
-def import_customers_to_table(spark: SparkSession, base: str) -> DataFrame:
+def import_customers_to_table(spark: SparkSession, base: str, name: str = "customers") -> DataFrame:
     """Drop and recreate the customer catalog table from the source table."""
-    name = table_name("customers")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     write_table(read_customers(spark, base), name, work_dir(spark, "import_customers"))
     return spark.table(name)
@@ -157,24 +151,24 @@ INGESTED = T.StructType([
 ])
 
 
-def ingest_orders(spark: SparkSession, landing: str, out_dir: str, pattern: str | None = None) -> DataFrame:
+def ingest_orders(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
     """Ingest every order file landed in ``landing`` not yet read; return the whole typed order table."""
     from ..sources.landing import ingest, landed_stream, read_ingested
 
-    stream = landed_stream(spark, landing, ORDERS, "parquet", pattern)
+    stream = landed_stream(spark, landing, ORDERS)
     ingest(stream, typed_orders, "reject_reason", f"{out_dir}/orders", f"{out_dir}/order_rejects",
            f"{out_dir}/_checkpoints/orders")
     return read_ingested(spark, f"{out_dir}/orders", INGESTED)
 
 
 def run_customer_360(spark: SparkSession, landing: str, customers: DataFrame, out_dir: str,
-                     status: str = "CLOSED", pattern: str | None = None) -> DataFrame:
+                     status: str = "CLOSED") -> DataFrame:
     """The daily job as one plan: ingest landed orders, refresh customers, join, publish.
 
     Writes the customer table copy, the joined order table and the keyed lookup
     (overwritten on each run) and returns the lookup.
     """
-    orders = ingest_orders(spark, landing, out_dir, pattern)
+    orders = ingest_orders(spark, landing, out_dir)
     customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
     joined = join_customers(closed(orders.drop("order_ts")), spark.read.parquet(f"{out_dir}/customers"))
     joined.write.mode("overwrite").parquet(f"{out_dir}/customer_orders")
@@ -184,10 +178,17 @@ def run_customer_360(spark: SparkSession, landing: str, customers: DataFrame, ou
     return spark.read.parquet(f"{out_dir}/customer_360")
 
 
-def ingest_order_files(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_orders(spark, base, work_dir(spark, "ingest_order_files"), "web_orders.parquet")
+def orders_path(base: str) -> str:
+    """The orders table: one file or a folder of files."""
+    return f"{base.rstrip('/')}/web_orders.parquet"
+
+
+def ingest_order_files(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The typed order table in ``target``, with files not read before added; a fresh folder starts empty."""
+    return ingest_orders(spark, orders_path(base), target or work_dir(spark, "ingest_order_files"))
 
 
-def customer_360_job(spark: SparkSession, base: str) -> DataFrame:
-    return run_customer_360(spark, base, read_customers(spark, base), work_dir(spark, "customer_360_job"),
-                            pattern="web_orders.parquet")
+def customer_360_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The daily job on ``target``, which keeps what earlier runs ingested; a fresh folder starts empty."""
+    return run_customer_360(spark, orders_path(base), read_customers(spark, base),
+                            target or work_dir(spark, "customer_360_job"))

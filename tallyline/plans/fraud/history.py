@@ -82,7 +82,9 @@ def rows_of_card(keyed: DataFrame, card: int) -> DataFrame:
 
 
 def card_row_keys(spark: SparkSession, base: str, card: int = FLEET_CARD) -> DataFrame:
-    return rows_of_card(row_keys(_txns(spark, base)), card)
+    # The filter on the card reaches the scan; the one on the key could not.
+    staged = read_staging(spark, base).where(F.col("card_id") == card)
+    return rows_of_card(row_keys(clean_transactions(staged)), card)
 
 
 LATEST_TEN_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ...operators.dedup import keep_first
 from ...operators.ordering import asc, desc
-from ...session import table_name, work_dir
+from ...session import work_dir
 from ...sources.tables import write_bucketed
 from .schemas import MEMBERS
 from .scores import MEMBER_SCORES_SQL, parse_scores, read_score_lines
@@ -43,8 +43,9 @@ def append_new_members(spark: SparkSession, source: DataFrame, target_path: str)
     return new
 
 
-def import_member_details(spark: SparkSession, base: str) -> DataFrame:
-    target = work_dir(spark, "import_member_details") + "/member_details"
+def import_member_details(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append members above the mark of ``target`` and return them; a fresh folder takes all."""
+    target = target or work_dir(spark, "import_member_details") + "/member_details"
     return append_new_members(spark, read_members(spark, base), target)
 
 
@@ -53,9 +54,8 @@ def card_details(members: DataFrame) -> DataFrame:
     return keep_first(members, ["card_id"], CARD_ORDER)
 
 
-def load_member_details(spark: SparkSession, base: str) -> DataFrame:
+def load_member_details(spark: SparkSession, base: str, name: str = "member_details") -> DataFrame:
     """Publish card details bucketed by card_id into 4 buckets, replacing the previous table."""
-    name = table_name("member_details")
     write_bucketed(card_details(read_members(spark, base)), name, "card_id", 4,
                    work_dir(spark, "load_member_details"))
     return spark.table(name)

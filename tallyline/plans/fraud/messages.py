@@ -10,13 +10,14 @@ integer), ``no_amount`` and ``bad_time`` (neither ``yyyy-MM-dd HH:mm:ss`` nor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...functions.dates import DAY_FIRST, YEAR_FIRST, first_timestamp
 from .common import postcode_text
 from .schemas import MESSAGE_BODY, MESSAGES
 
+SENTINEL = "end of message"
 ACCEPTED_COLUMNS = ["msg_id", "broker_ts", "card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt"]
 
 
@@ -24,6 +25,11 @@ def read_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(MESSAGES).parquet(f"{base.rstrip('/')}/pos_messages.parquet")
 
 
+def json_kind(path: str) -> Column:
+    """Type of a part of the parsed message, as STRING, BIGINT or OBJECT<...>; null if it is missing."""
+    return F.schema_of_variant(F.try_variant_get("_json", path, "variant"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its typed fields, ``raw`` text and ``reason`` (null when accepted)."""
     text = F.col("value").cast("string")
@@ -32,7 +38,8 @@ def decode(messages: DataFrame) -> DataFrame:
         "broker_ts",
         "value",
         text.alias("raw"),
-        F.from_json(text, "map<string,string>").isNotNull().alias("_object"),
+        # Parsers ignore what follows a value, so a sentinel after it shows that the message ends there.
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{SENTINEL}"]'))).alias("_json"),
         F.from_json(text, MESSAGE_BODY).alias("_body"),
     )
     member_text = F.col("_body.member_id")
@@ -42,10 +49,12 @@ def decode(messages: DataFrame) -> DataFrame:
         "broker_ts",
         "value",
         "raw",
-        "_object",
+        (F.coalesce(json_kind("$[0]").startswith("OBJECT"), F.lit(False))
+         & F.coalesce(F.try_variant_get("_json", "$[1]", "string") == SENTINEL, F.lit(False))).alias("_object"),
         F.col("_body.card_id").alias("card_id"),
-        F.when(member_text.rlike(r"^\d{1,18}$"), member_text.cast("long")).alias("member_id"),
-        F.col("_body.amount").alias("amount"),
+        F.when(member_text.rlike(r"^\d{1,18}\z") | (json_kind("$[0].member_id") == "BIGINT"),
+               member_text.try_cast("long")).alias("member_id"),
+        F.when(json_kind("$[0].amount") != "STRING", F.col("_body.amount")).alias("amount"),
         F.col("_body.pos_id").alias("pos_id"),
         postcode_text(F.coalesce(F.col("_body.postcode"), F.col("_body.post_code"))).alias("postcode"),
         first_timestamp(ts_text, [YEAR_FIRST, DAY_FIRST]).alias("transaction_dt"),

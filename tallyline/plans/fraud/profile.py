@@ -73,8 +73,7 @@ def card_profile(spark: SparkSession, base: str) -> DataFrame:
 def refresh_card_lookup(spark: SparkSession, base: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
     """Build a lookup from transactions before ``cutoff``, then merge fresh profiles into it.
 
-    The merged lookup is written bucketed by card_id into 8 buckets; merging the
-    same fresh profiles again is checked to change nothing.
+    The merged lookup is written bucketed by card_id into 8 buckets.
     """
     txns = clean_transactions(read_staging(spark, base))
     scores = parse_scores(read_score_lines(spark, base))

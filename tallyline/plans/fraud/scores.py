@@ -58,15 +58,9 @@ def import_member_scores(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(paths["scores"])
 
 
-def member_score_weekly_job(spark: SparkSession, base: str) -> DataFrame:
+def member_score_weekly_job(spark: SparkSession, base: str, name: str = "member_score") -> DataFrame:
     """Weekly full refresh into the bucketed score table; a rerun leaves one copy."""
-    from ...session import table_name
-
-    name = table_name("member_score")
-    out = work_dir(spark, "member_score_weekly_job")
-    lines = read_score_lines(spark, base)
-    run_score_refresh(spark, lines, out, table=name)
-    run_score_refresh(spark, lines, out, table=name)
+    run_score_refresh(spark, read_score_lines(spark, base), work_dir(spark, "member_score_weekly_job"), table=name)
     return spark.table(name)
 
 

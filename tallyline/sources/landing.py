@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
-                  pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+def landed_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Files landed at ``path``, a folder or a single file, as a stream."""
+    reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def ingest(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], reason_col: str,

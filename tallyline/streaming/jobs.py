@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import keep_first
+from ..operators.ordering import desc
 from ..plans.fraud.messages import ACCEPTED_COLUMNS, decode
 from ..plans.fraud.profile import LOOKUP_COLUMNS, card_lookup
 from ..plans.fraud.schemas import MESSAGES
@@ -17,11 +19,15 @@ from ..plans.fraud.scoring import read_geo
 from ..session import work_dir
 from . import swipes
 
-PATTERN = "pos_messages.parquet"
 STATEFUL_COLUMNS = ["msg_id", "card_id", "transaction_dt", "amount", "postcode", "score_rule", "amount_rule",
                     "speed_rule", "is_late", "status"]
 
 
+def messages_path(base: str) -> str:
+    """The messages table: one file or a folder of files."""
+    return f"{base.rstrip('/')}/pos_messages.parquet"
+
+
 def lookup_snapshot(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """The card lookup built from history, written once so the stream joins a fixed table."""
     card_lookup(spark, base).write.mode("overwrite").parquet(f"{out_dir}/lookup_snapshot")
@@ -30,7 +36,7 @@ def lookup_snapshot(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 
 def stream_decode_transactions(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "stream_decode_transactions")
-    swipes.run_decode(swipes.file_message_stream(spark, base, PATTERN), out, f"{out}/_checkpoint")
+    swipes.run_decode(swipes.file_message_stream(spark, messages_path(base)), out, f"{out}/_checkpoint")
     return swipes.read_batches(spark, f"{out}/accepted", swipes.ACCEPTED).select(*ACCEPTED_COLUMNS)
 
 
@@ -38,7 +44,7 @@ def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted streamed swipe, redeliveries included, left-matched to the fixed lookup."""
     out = work_dir(spark, "stream_enrich")
     lookup = lookup_snapshot(spark, base, out).select("card_id", "ucl", "score", "last_txn_time", "last_txn_zip")
-    accepted = decode(swipes.file_message_stream(spark, base, PATTERN)).where(F.col("reason").isNull())
+    accepted = decode(swipes.file_message_stream(spark, messages_path(base))).where(F.col("reason").isNull())
     enriched = accepted.join(lookup, "card_id", "left").select(
         "msg_id", "card_id", "member_id", "amount", "postcode", "transaction_dt", "ucl", "score", "last_txn_time",
         "last_txn_zip")
@@ -50,7 +56,7 @@ def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 def _scored_run(spark: SparkSession, base: str, name: str, update_lookup: bool) -> str:
     out = work_dir(spark, name)
-    swipes.run_scoring(spark, swipes.file_message_stream(spark, base, PATTERN), lookup_snapshot(spark, base, out),
+    swipes.run_scoring(spark, swipes.file_message_stream(spark, messages_path(base)), lookup_snapshot(spark, base, out),
                        read_geo(spark, base), out, f"{out}/_checkpoint", update_lookup)
     return out
 
@@ -70,9 +76,19 @@ def stream_ledger_sink(spark: SparkSession, base: str) -> DataFrame:
     return swipes.ledger_view(swipes.ledger_rows(spark, out))
 
 
+def stream_late_events_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and card, the swipes of the scored ledger, how many of them arrived late, and their share."""
+    out = _scored_run(spark, base, "stream_late_events_report", False)
+    scored = swipes.ledger_rows(spark, out).select("card_id", "transaction_dt", "msg_id", "is_late")
+    ledger = keep_first(scored, ["card_id", "transaction_dt"], [desc("msg_id")])
+    days = ledger.groupBy(F.to_date("transaction_dt").alias("day"), "card_id").agg(
+        F.count("*").alias("swipes"), F.count_if("is_late").alias("late_swipes"))
+    return days.withColumn("late_share", F.col("late_swipes") / F.col("swipes"))
+
+
 def fraud_stream_job(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "fraud_stream_job")
-    return swipes.run_fraud_stream(spark, lambda: swipes.file_message_stream(spark, base, PATTERN),
+    return swipes.run_fraud_stream(spark, lambda: swipes.file_message_stream(spark, messages_path(base)),
                                    lookup_snapshot(spark, base, out), read_geo(spark, base), out,
                                    f"{out}/_checkpoint")
 
@@ -85,4 +101,4 @@ def starting_positions(messages: DataFrame) -> DataFrame:
 
 def stream_from_latest_offset(spark: SparkSession, base: str) -> DataFrame:
     """Positions a latest-offset subscription takes over the recorded topic (nothing before them is read)."""
-    return starting_positions(spark.read.schema(MESSAGES).parquet(f"{base.rstrip('/')}/{PATTERN}"))
+    return starting_positions(spark.read.schema(MESSAGES).parquet(messages_path(base)))

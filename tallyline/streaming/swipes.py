@@ -11,7 +11,9 @@ No watermark is set: every swipe gets a verdict however late it is.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,18 +50,18 @@ CARD_STATE = T.StructType([
     T.StructField("lon", T.DoubleType()),
 ])
 
+#: Low bits of a topic's msg_id that hold the partition.
+PARTITION_BITS = 12
+
 LEDGER_COLUMNS = ["card_id", "transaction_dt", "msg_id", "member_id", "amount", "postcode", "pos_id", "status"]
 
 
-def file_message_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """Swipe messages landed as Parquet files with the broker's columns (a stand-in for the topic)."""
+def file_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Swipe messages landed as a Parquet file, or a folder of them, with the broker's columns (a stand-in for the topic)."""
     reader = spark.readStream.schema(MESSAGES).format("parquet").option("recursiveFileLookup", True)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    return reader.load(path)
 
 
 def topic_message_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
@@ -67,7 +69,8 @@ def topic_message_stream(spark: SparkSession, servers: str, topic: str, starting
     """Subscribe to the swipe topic (from the latest offset by default) with the broker's columns.
 
     Needs the Kafka connector on the classpath. The key and partition columns are
-    mapped to the same names as the file stand-in, so every job takes either.
+    mapped to the same names as the file stand-in, so every job takes either. msg_id
+    rises with the offset in each partition, as jobs read it as the order of arrival.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", starting))
@@ -75,7 +78,7 @@ def topic_message_stream(spark: SparkSession, servers: str, topic: str, starting
         reader = reader.option("maxOffsetsPerTrigger", max_per_batch)
     raw = reader.load()
     return raw.select(
-        F.xxhash64("topic", "partition", "offset").alias("msg_id"),
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("msg_id"),
         F.col("partition").alias("topic_partition"), F.col("offset").alias("partition_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("broker_ts"), F.col("key").cast("string").alias("msg_key"),
         "value",
@@ -126,14 +129,25 @@ def run_decode(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The row of lowest msg_id for each digest of one partition of a micro-batch."""
+    if rows := [batch for batch in batches if len(batch)]:
+        table = pa.Table.from_batches(rows).sort_by("msg_id")
+        first = ~table["_digest"].to_pandas().duplicated()
+        yield from table.filter(pa.array(first)).to_batches()
+
+
 def decoded_stream(messages: DataFrame) -> DataFrame:
     """Accepted swipes with redeliveries (identical value bytes) dropped, first arrival kept.
 
-    Deduplication state holds one 32-byte digest per distinct message; use the
-    RocksDB state store provider at scale.
+    Copies within a micro-batch can come from several files, so the one of lowest msg_id is
+    chosen first; then copies of messages from earlier micro-batches go. Deduplication state holds one
+    digest per distinct message; use the RocksDB state store provider at scale.
     """
+    ship_package(messages.sparkSession)
     d = decode(messages).where(F.col("reason").isNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-    return d.dropDuplicates(["_digest"]).drop("_digest", "value", "raw", "reason")
+    d = d.drop("value", "raw", "reason")
+    return d.repartition("_digest").mapInArrow(first_copies, d.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def scored_stream(messages: DataFrame, lookup: DataFrame, geo: DataFrame) -> DataFrame:
