@@ -1,7 +1,9 @@
-"""Great-circle distance from latitude and longitude columns."""
+"""Great-circle distance from latitudes and longitudes, as a column and for single values."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     root = F.sqrt(a)
     # Clamp rounding overshoot; ``least`` would skip a null and invent a distance.
     return F.lit(2.0 * radius) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
+
+
+def kilometres(lat1: float | None, lon1: float | None, lat2: float | None, lon2: float | None) -> float | None:
+    """``haversine_km`` of single values, for folds on executors; None when any coordinate is missing or NaN."""
+    if any(v is None or math.isnan(v) for v in (lat1, lon1, lat2, lon2)):
+        return None
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    half = math.sin((math.radians(lon2) - math.radians(lon1)) / 2)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * half**2
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))

@@ -14,14 +14,9 @@ older than the state never moves it. Swipes are taken per card in
 
 The last place before each swipe is found with ``last_before``, which splits every
 card into hourly buckets, so a card with a third of all swipes still spreads over
-many tasks. Under ``advance="genuine"`` a verdict depends on earlier verdicts. That
-recurrence is solved exactly by iteration: start by assuming every swipe that
-passes the score and amount rules is genuine, score, and repeat with the verdicts
-just computed until no verdict changes. Each round fixes at least the next swipe of
-every card, and the fixed point is unique, so the result equals the sequential
-fold. Most cards settle in two or three rounds; a card whose verdicts form a long
-chain (each depending on the one before) needs a round per link. Each round is
-checkpointed, so the plan never grows and a lost executor costs one round.
+many tasks. Under ``advance="genuine"`` a verdict depends on earlier verdicts:
+``genuine_swipes`` finds them by folding segments of each card, and one more pass
+over all swipes adds places and distances and confirms every verdict.
 """
 
 from __future__ import annotations
@@ -37,6 +32,7 @@ from ...operators.sequence import hour_bucket, last_before
 from .messages import DECODED_MESSAGES_SQL, INCOMING_SQL, accepted, decode, read_messages
 from .profile import CARD_LOOKUP_SQL, card_lookup
 from .schemas import GEO
+from .segments import genuine_swipes
 
 MIN_SCORE = 200
 MAX_SPEED_KMH = 1000.0
@@ -124,8 +120,9 @@ def score_events(
         return _speed(_with_state(events.withColumn("_cand", F.lit(True)), "_cand", bucket_hours), max_speed).drop(
             "_cand"
         )
-    current = events.withColumn("_cand", ~(F.col("score_rule") | F.col("amount_rule"))).checkpoint()
-    while True:
+    passing = events.withColumn("_cand", ~(F.col("score_rule") | F.col("amount_rule"))).checkpoint()
+    current = genuine_swipes(passing, max_speed).checkpoint()
+    while True:  # once, unless rounding put a swipe on the other side of the speed limit
         scored = _speed(_with_state(current, "_cand", bucket_hours), max_speed)
         scored = scored.withColumn("_next", F.col("status") == "GENUINE").checkpoint()
         if scored.where(F.col("_next") != F.col("_cand")).limit(1).count() == 0:

@@ -13,15 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-RADIUS_KM = 6371.0
-
-
-def _haversine(lat1, lon1, lat2, lon2) -> float | None:
-    if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in (lat1, lon1, lat2, lon2)):
-        return None
-    p1, p2 = math.radians(lat1), math.radians(lat2)
-    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2
-    return 2 * RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))
+from ..functions.geo import kilometres
 
 
 def _val(v):
@@ -45,7 +37,7 @@ def score_card(key, batches: Iterator[pd.DataFrame], state, max_speed: float = 1
         speed, late = False, False
         if last_ts is not None:
             late = ts < pd.Timestamp(last_ts)
-            dist = _haversine(last_lat, last_lon, _val(row.lat), _val(row.lon))
+            dist = kilometres(last_lat, last_lon, _val(row.lat), _val(row.lon))
             hours = abs((ts - pd.Timestamp(last_ts)).total_seconds()) / 3600.0
             speed = dist is not None and dist > max_speed * hours
         fraud = bool(row.score_rule) or bool(row.amount_rule) or speed

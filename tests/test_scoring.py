@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fold_reference import fold
-from tallyline.plans.fraud import scoring
+from tallyline.plans.fraud import scoring, segments
 
 
 @pytest.mark.parametrize("advance", ["always", "genuine"])
@@ -69,6 +69,20 @@ def test_a_hot_card_spread_over_many_buckets_matches_the_fold(spark):
     assert got == {k: v for k, v in expected.items()}
 
 
+def test_segments_stay_whole_when_swipes_lie_in_many_partitions(spark):
+    rows = [(i, 20 + i % 9, i * 3, *(A if i % 7 else B), i % 13 == 0, False) for i in range(1, 2000)]
+    df = _events(spark, rows).repartition(6)
+    got = {r.msg_id: (r.speed_rule, r.status) for r in scoring.score_events(df, "genuine").collect()}
+    assert got == fold([r.asDict() for r in df.collect()], "genuine")
+
+
+def test_hand_overs_settle_in_few_rounds(spark, small, monkeypatch):
+    rounds, handed_over = [], segments._handed_over
+    monkeypatch.setattr(segments, "_handed_over", lambda ends: rounds.append(1) or handed_over(ends))
+    scoring.score_transactions_genuine(spark, small)
+    assert len(rounds) <= 6
+
+
 def test_rules_treat_missing_values_as_passing(spark):
     df = spark.createDataFrame(
         [(1, 199.0, None, 10), (2, 200.0, 50.0, 50), (3, None, 50.0, 51)],
