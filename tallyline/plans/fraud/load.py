@@ -83,19 +83,25 @@ def load_counts(staging: DataFrame) -> DataFrame:
 def run_load(staging: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the transaction table, its rejects and the load counts under ``out_dir``.
 
-    Each output replaces an earlier load. The table is clustered by card and time
-    so card-prefix reads skip most files.
+    Each output replaces an earlier load. The table is clustered by card and time, so
+    card-prefix reads skip most files and a busy card spreads over several. The counts
+    are those of the written tables, which Parquet keeps in its footers.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("transactions", "rejects", "load_counts")}
     (
         clean_transactions(staging)
-        .repartition("card_id")
+        .repartitionByRange("card_id", "transaction_dt")
         .sortWithinPartitions("card_id", "transaction_dt")
         .write.mode("overwrite")
         .parquet(paths["transactions"])
     )
     rejected_rows(staging).write.mode("overwrite").parquet(paths["rejects"])
-    load_counts(staging).coalesce(1).write.mode("overwrite").parquet(paths["load_counts"])
+    spark = staging.sparkSession
+    staged = staging.count()
+    loaded, rejected = (spark.read.parquet(paths[name]).count() for name in ("transactions", "rejects"))
+    counts = {"staged": staged, "rejected": rejected, "repeats": staged - rejected - loaded, "loaded": loaded}
+    (spark.createDataFrame(list(counts.items()), "stage string, n_rows long").coalesce(1)
+     .write.mode("overwrite").parquet(paths["load_counts"]))
     return paths
 
 

@@ -99,6 +99,22 @@ def starting_positions(messages: DataFrame) -> DataFrame:
         (F.max("partition_offset") + 1).alias("start_offset"), F.count(F.lit(1)).alias("skipped_messages"))
 
 
-def stream_from_latest_offset(spark: SparkSession, base: str) -> DataFrame:
-    """Positions a latest-offset subscription takes over the recorded topic (nothing before them is read)."""
-    return starting_positions(spark.read.schema(MESSAGES).parquet(messages_path(base)))
+def stream_from_latest_offset(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Subscribe to the landed topic from its latest offsets: what was there at the start is skipped.
+
+    Returns per partition where the subscription started, the messages skipped and those read since. The
+    positions are kept in ``target``, so a later call with it reads on from there (default: a new subscription).
+    """
+    out = target or work_dir(spark, "stream_from_latest_offset")
+    if not swipes.exists(spark, f"{out}/start/_SUCCESS"):
+        landed = spark.read.schema(MESSAGES).parquet(messages_path(base))
+        starting_positions(landed).write.mode("overwrite").parquet(f"{out}/start")
+    start = spark.read.parquet(f"{out}/start")
+    later = (swipes.file_message_stream(spark, messages_path(base)).join(start, "topic_partition", "left")
+             .where(F.col("start_offset").isNull() | (F.col("partition_offset") >= F.col("start_offset")))
+             .select(*MESSAGES.fieldNames()))
+    (later.writeStream.format("parquet").option("path", f"{out}/messages")
+     .option("checkpointLocation", f"{out}/_checkpoint").trigger(**swipes.LANDED).start().awaitTermination())
+    read = (spark.read.schema(MESSAGES).parquet(f"{out}/messages").groupBy("topic_partition")
+            .agg(F.count(F.lit(1)).alias("read_messages")))
+    return start.join(read, "topic_partition", "full").fillna(0, ["skipped_messages", "read_messages"])

@@ -3,8 +3,8 @@
 Every query keeps a checkpoint. Sinks are either Spark's file sink (exactly once
 with its checkpoint) or ``foreachBatch`` writing each micro-batch to its own
 ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
-replaces its own output. The lookup is kept as numbered versions: batch ``n``
-writes version ``n`` from version ``n - 1``, which makes a replay idempotent.
+replaces its own output. The lookup is kept in the same way: each batch writes the
+rows of the cards that it changed, and the newest row of a card counts.
 No watermark is set: every swipe gets a verdict however late it is.
 """
 
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.dedup import keep_first
@@ -50,6 +51,11 @@ CARD_STATE = T.StructType([
     T.StructField("lon", T.DoubleType()),
 ])
 
+#: Take all that has landed, then stop; ``{"processingTime": "10 seconds"}`` runs until stopped.
+LANDED = {"availableNow": True}
+#: Micro-batches after which the lookup is written whole again, so that a read takes few folders.
+WHOLE_EVERY = 100
+
 #: Low bits of a topic's msg_id that hold the partition.
 PARTITION_BITS = 12
 
@@ -96,12 +102,12 @@ def _batch_writer(paths: dict[str, str], split):
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table written one batch folder at a time, without the batch column."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -115,7 +121,7 @@ REJECTS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("ra
                         T.StructField("reason", T.StringType())])
 
 
-def run_decode(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
+def start_decode(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict = LANDED) -> StreamingQuery:
     """Decode the stream into accepted rows and rejects with reasons, once per message."""
     paths = {"accepted": f"{out_dir}/accepted", "rejects": f"{out_dir}/rejects"}
 
@@ -124,9 +130,12 @@ def run_decode(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
         return {"accepted": d.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS),
                 "rejects": d.where(F.col("reason").isNotNull()).select("msg_id", "raw", "reason")}
 
-    q = (messages.writeStream.foreachBatch(_batch_writer(paths, split)).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (messages.writeStream.foreachBatch(_batch_writer(paths, split)).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
+def run_decode(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
+    start_decode(messages, out_dir, checkpoint).awaitTermination()
 
 
 def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +169,26 @@ def scored_stream(messages: DataFrame, lookup: DataFrame, geo: DataFrame) -> Dat
         score_card, SCORED, CARD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def latest_lookup_version(spark: SparkSession, lookup_dir: str) -> DataFrame:
-    """The newest lookup version under ``lookup_dir`` (version folders ``v=<n>``)."""
-    versions = _versions(spark, lookup_dir)
-    return spark.read.schema(LOOKUP).parquet(f"{lookup_dir}/v={versions[-1]}") if versions else None
+def lookup_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The lookup after all micro-batches, or as micro-batch ``before`` finds it.
+
+    ``whole/v=<n>`` holds every card as of the start of batch n, ``changes/v=<n>`` the cards that batch n changed.
+    A batch never reads its own folders, so a replay writes the same rows.
+    """
+    whole, changes = ([v for v in _versions(spark, f"{out_dir}/lookup/{kind}") if before is None or v < before]
+                      for kind in ("whole", "changes"))
+    rows = spark.read.schema(LOOKUP).parquet(f"{out_dir}/lookup/whole/v={whole[-1]}")
+    later = [f"{out_dir}/lookup/changes/v={v}" for v in changes if v >= whole[-1]]
+    if not later:
+        return rows
+    versioned = T.StructType([*LOOKUP.fields, T.StructField("v", T.LongType())])
+    changed = spark.read.option("basePath", f"{out_dir}/lookup/changes").schema(versioned).parquet(*later)
+    both = rows.withColumn("v", F.lit(None).cast("long")).unionByName(changed)
+    return keep_first(both, ["card_id"], [desc("v")]).drop("v")
 
 
 def _versions(spark: SparkSession, lookup_dir: str) -> list[int]:
-    if not _exists(spark, lookup_dir):
+    if not exists(spark, lookup_dir):
         return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(lookup_dir)
@@ -201,30 +222,38 @@ def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def run_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, geo: DataFrame, out_dir: str,
-                checkpoint: str, update_lookup: bool = True) -> None:
-    """Score the stream; write scored rows (ledger) per batch and upsert the lookup versions."""
-    ledger_path, lookup_dir = f"{out_dir}/ledger", f"{out_dir}/lookup"
-    if update_lookup and not _versions(spark, lookup_dir):
-        lookup.select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(f"{lookup_dir}/v=-1")
+def start_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, geo: DataFrame, out_dir: str,
+                  checkpoint: str, update_lookup: bool = True, trigger: dict = LANDED,
+                  whole_every: int = WHOLE_EVERY) -> StreamingQuery:
+    """Score the stream; write each micro-batch's scored rows (the ledger) and the lookup rows that it changes."""
+    if update_lookup and not _versions(spark, f"{out_dir}/lookup/whole"):
+        lookup.select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         (batch.withColumn("txn_date", F.to_date("transaction_dt")).write.mode("overwrite")
-         .partitionBy("txn_date").parquet(f"{ledger_path}/batch_id={batch_id}"))
+         .partitionBy("txn_date").parquet(f"{out_dir}/ledger/batch_id={batch_id}"))
         if update_lookup:
-            base = spark.read.schema(LOOKUP).parquet(f"{lookup_dir}/v={batch_id - 1}")
-            apply_updates(base, lookup_updates(batch)).write.mode("overwrite").parquet(f"{lookup_dir}/v={batch_id}")
+            current, updates = lookup_state(spark, out_dir, batch_id), lookup_updates(batch)
+            if batch_id and batch_id % whole_every == 0:
+                current.write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v={batch_id}")
+            touched = current.join(updates.select("card_id"), "card_id", "left_semi")
+            apply_updates(touched, updates).write.mode("overwrite").parquet(f"{out_dir}/lookup/changes/v={batch_id}")
         batch.unpersist()
 
-    q = (scored_stream(messages, lookup, geo).writeStream.foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    return (scored_stream(messages, lookup, geo).writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def run_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, geo: DataFrame, out_dir: str,
+                checkpoint: str, update_lookup: bool = True, whole_every: int = WHOLE_EVERY) -> None:
+    start_scoring(spark, messages, lookup, geo, out_dir, checkpoint, update_lookup,
+                  whole_every=whole_every).awaitTermination()
 
 
 def ledger_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/ledger"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], SCORED)
     return spark.read.parquet(path).select(*SCORED.fieldNames())
 
@@ -234,19 +263,24 @@ def ledger_view(scored: DataFrame) -> DataFrame:
     return keep_first(scored.select(*LEDGER_COLUMNS), ["card_id", "transaction_dt"], [desc("msg_id")])
 
 
-def lookup_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_lookup_version(spark, f"{out_dir}/lookup")
-
-
 def run_fraud_stream(spark: SparkSession, messages_factory, lookup: DataFrame, geo: DataFrame, out_dir: str,
-                     checkpoint_dir: str) -> DataFrame:
-    """The whole live job; needs a checkpoint folder and returns the ledger view.
+                     checkpoint_dir: str, trigger: dict = LANDED) -> DataFrame:
+    """The whole live job; needs a checkpoint folder and returns the ledger view once both queries end.
 
     ``messages_factory`` builds the message stream; it is called once for the
     reject query and once for the scoring query, which keep separate checkpoints.
     """
     if not checkpoint_dir:
         raise ValueError("a checkpoint location is required")
-    run_decode(messages_factory(), out_dir, os.path.join(checkpoint_dir, "decode"))
-    run_scoring(spark, messages_factory(), lookup, geo, out_dir, os.path.join(checkpoint_dir, "score"))
+    queries = [
+        start_decode(messages_factory(), out_dir, os.path.join(checkpoint_dir, "decode"), trigger),
+        start_scoring(spark, messages_factory(), lookup, geo, out_dir, os.path.join(checkpoint_dir, "score"),
+                      trigger=trigger),
+    ]
+    try:
+        while not all([query.awaitTermination(5) for query in queries]):
+            pass
+    finally:  # a failure of one ends the other
+        for query in queries:
+            query.stop()
     return ledger_view(ledger_rows(spark, out_dir))

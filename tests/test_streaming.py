@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fold_reference import haversine
 from tallyline.plans.fraud.messages import decode
-from tallyline.plans.fraud.profile import card_lookup
+from tallyline.plans.fraud.profile import LOOKUP_COLUMNS, card_lookup
 from tallyline.plans.fraud.scoring import base_rules, enrich, incoming_swipes, read_geo
 from tallyline.plans.fraud.schemas import MESSAGES
-from tallyline.streaming import swipes
+from tallyline.streaming import jobs, swipes
 
 
 def _land(spark, base, folder, parts):
@@ -56,10 +56,10 @@ def landed(spark, small):
     return folder, _land(spark, small, os.path.join(folder, "all"), 4)
 
 
-def _run(spark, small, source, out):
+def _run(spark, small, source, out, **options):
     lookup = card_lookup(spark, small).checkpoint()
     swipes.run_scoring(spark, swipes.file_message_stream(spark, source, files_per_batch=1), lookup,
-                       read_geo(spark, small), out, os.path.join(out, "_ckpt"))
+                       read_geo(spark, small), out, os.path.join(out, "_ckpt"), **options)
 
 
 def test_stream_matches_arrival_order_fold(spark, small, landed):
@@ -90,3 +90,35 @@ def test_restart_gives_the_same_ledger_and_lookup(spark, small, landed):
 
     assert view(once) == view(twice)
     assert sorted(swipes.lookup_state(spark, once).collect()) == sorted(swipes.lookup_state(spark, twice).collect())
+
+
+def test_lookup_moves_with_each_cards_newest_genuine_swipe(spark, small, landed):
+    """Batches write only changed cards; writing the lookup whole now and then changes nothing."""
+    folder, _ = landed
+    out = tempfile.mkdtemp(prefix="tallyline-lookup-")
+    _run(spark, small, os.path.join(folder, "all"), out, whole_every=2)
+    expected = {r.card_id: r.asDict() for r in card_lookup(spark, small).select(*LOOKUP_COLUMNS).collect()}
+    known, touched = set(expected), set()
+    for r in sorted(swipes.ledger_rows(spark, out).collect(), key=lambda r: r.msg_id):
+        if r.status == "GENUINE" and not r.is_late:
+            new = dict.fromkeys(LOOKUP_COLUMNS) | {"card_id": r.card_id, "member_id": r.member_id}
+            expected.setdefault(r.card_id, new).update(last_txn_time=r.transaction_dt, last_txn_zip=r.postcode)
+            touched.add(r.card_id)
+    assert {r.card_id: r.asDict() for r in swipes.lookup_state(spark, out).collect()} == expected
+    assert os.path.isdir(os.path.join(out, "lookup", "whole", "v=2"))
+    changes = spark.read.parquet(os.path.join(out, "lookup", "changes"))
+    assert {r.card_id for r in changes.select("card_id").collect()} == touched and known - touched
+
+
+def test_a_subscription_from_the_latest_offset_reads_only_what_lands_later(spark, landed):
+    _, parts = landed
+    base = tempfile.mkdtemp(prefix="tallyline-latest-")
+    target = os.path.join(base, "subscription")
+
+    def land(path):
+        spark.read.parquet(path).write.mode("append").parquet(os.path.join(base, "pos_messages.parquet"))
+        rows = jobs.stream_from_latest_offset(spark, base, target).collect()
+        return sum(r.skipped_messages for r in rows), sum(r.read_messages for r in rows)
+
+    n = [spark.read.parquet(path).count() for path in parts[:3]]
+    assert [land(path) for path in parts[:3]] == [(n[0], 0), (n[0], n[1]), (n[0], n[1] + n[2])]
