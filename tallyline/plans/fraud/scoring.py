@@ -36,9 +36,6 @@ from .segments import genuine_swipes
 
 MIN_SCORE = 200
 MAX_SPEED_KMH = 1000.0
-# A postcode table has at most one row per five-digit code, so it is bounded by
-# 100,000 rows whatever the data volume, and is broadcast.
-MAX_GEO_ROWS = 100_000
 
 SCORED_COLUMNS = ["msg_id", "card_id", "member_id", "transaction_dt", "amount", "postcode", "pos_id",
                   "score_rule", "amount_rule", "speed_rule", "status"]
@@ -58,7 +55,7 @@ def incoming_swipes(decoded: DataFrame) -> DataFrame:
 
 def enrich(events: DataFrame, lookup: DataFrame, geo: DataFrame) -> DataFrame:
     """Attach lookup fields and the coordinates of the swipe's and the lookup's postcodes."""
-    coords = F.broadcast(geo.select("postcode", "latitude", "longitude"))
+    coords = geo.select("postcode", "latitude", "longitude")
     here = coords.select(F.col("postcode").alias("_pc"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     there = coords.select(F.col("postcode").alias("_lz"), F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"))
     joined = events.join(lookup.select("card_id", "ucl", "score", "last_txn_time", "last_txn_zip"), "card_id", "left")
