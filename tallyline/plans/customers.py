@@ -59,8 +59,7 @@ def join_customers(closed_orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def latest_per_customer(joined: DataFrame) -> DataFrame:
-    """The latest order of each customer (order_date as text, then order_id).
-    """
+    """The latest order of each customer (order_date as text, then order_id)."""
     return keep_first(joined, ["customer_id"], [desc("order_date"), desc("order_id")])
 
 

@@ -21,6 +21,8 @@ from .scores import MEMBER_SCORES_SQL, parse_scores, read_score_lines
 
 LOOKUP_COLUMNS = ["card_id", "member_id", "ucl", "score", "last_txn_time", "last_txn_zip"]
 LOOKUP_ORDER = [desc("last_txn_time"), desc("member_id")]
+#: Transaction columns that profiles are made of.
+PROFILED_COLUMNS = ["card_id", "member_id", "amount", "postcode", "transaction_dt"]
 
 
 def latest_per_card(txns: DataFrame, n: int = 10, name: str = "txn_rank") -> DataFrame:
@@ -36,7 +38,7 @@ def latest_per_card(txns: DataFrame, n: int = 10, name: str = "txn_rank") -> Dat
 
 def card_profile_rows(txns: DataFrame, scores: DataFrame, n: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Profiles per (card_id, member_id) from loaded transactions and member scores."""
-    top = latest_per_card(txns.select("card_id", "member_id", "amount", "postcode", "transaction_dt"), n, "_rank")
+    top = latest_per_card(txns.select(*PROFILED_COLUMNS), n, "_rank")
     by_card = Window.partitionBy("card_id")
     top = top.withColumn("last_txn_zip", F.max_by("postcode", "transaction_dt").over(by_card))
     kept = top.join(scores, "member_id")
@@ -73,16 +75,18 @@ def card_profile(spark: SparkSession, base: str) -> DataFrame:
 def refresh_card_lookup(spark: SparkSession, base: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:
     """Build a lookup from transactions before ``cutoff``, then merge fresh profiles into it.
 
-    The merged lookup is written bucketed by card_id into 8 buckets.
+    The merged lookup is written bucketed by card_id into 8 buckets. Both profiles read one cleaned copy
+    of the transactions.
     """
-    txns = clean_transactions(read_staging(spark, base))
+    out = work_dir(spark, "refresh_card_lookup")
+    clean_transactions(read_staging(spark, base)).select(*PROFILED_COLUMNS).write.parquet(f"{out}/transactions")
+    txns = spark.read.parquet(f"{out}/transactions")
     scores = parse_scores(read_score_lines(spark, base))
     older = txns.where(F.col("transaction_dt") < F.lit(cutoff).cast("timestamp_ntz"))
     name = table_name("card_lookup")
-    out = work_dir(spark, "refresh_card_lookup")
-    write_bucketed(one_per_card(card_profile_rows(older, scores)), name, "card_id", 8, out)
+    write_bucketed(one_per_card(card_profile_rows(older, scores)), name, "card_id", 8, f"{out}/lookup")
     fresh = card_profile_rows(txns, scores)
-    write_bucketed(merge_lookup(spark.table(name), fresh), name, "card_id", 8, out)
+    write_bucketed(merge_lookup(spark.table(name), fresh), name, "card_id", 8, f"{out}/lookup", reads_itself=True)
     return spark.table(name)
 
 

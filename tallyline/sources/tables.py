@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str,
-                   files_per_bucket: int = 8) -> None:
+                   files_per_bucket: int = 8, reads_itself: bool = False) -> None:
     """Replace table ``name`` (stored at ``path``) with ``df`` hashed on ``key`` into ``buckets``.
 
-    The input is first materialised with a reliable checkpoint, so a table may be
-    rewritten from a plan that reads its own previous version. Later joins and
-    aggregations on ``key`` against a table bucketed the same way need no shuffle. Each
-    bucket is written by ``files_per_bucket`` tasks.
+    If the plan of ``df`` reads the table's previous version (``reads_itself``), it is first
+    materialised with a reliable checkpoint. Later joins and aggregations on ``key`` against a
+    table bucketed the same way need no shuffle. Each bucket is written by ``files_per_bucket`` tasks.
     """
-    df = df.checkpoint()
+    if reads_itself:
+        df = df.checkpoint()
     (
         df.repartition(buckets * files_per_bucket, key)
         .write.mode("overwrite")

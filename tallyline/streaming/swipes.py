@@ -56,6 +56,8 @@ LANDED = {"availableNow": True}
 #: Micro-batches after which the lookup is written whole again, so that a read takes few folders.
 WHOLE_EVERY = 100
 
+#: Bytes of landed files that a micro-batch takes, so that the part of a busy card fits one task.
+BATCH_BYTES = 256 * 2**20
 #: Low bits of a topic's msg_id that hold the partition.
 PARTITION_BITS = 12
 
@@ -63,10 +65,15 @@ LEDGER_COLUMNS = ["card_id", "transaction_dt", "msg_id", "member_id", "amount",
 
 
 def file_message_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Swipe messages landed as a Parquet file, or a folder of them, with the broker's columns (a stand-in for the topic)."""
+    """Swipe messages landed as a Parquet file, or a folder of them, with the broker's columns (a stand-in for the topic).
+
+    Files are taken in the order they landed, in micro-batches of ``files_per_batch`` files or else of limited size.
+    """
     reader = spark.readStream.schema(MESSAGES).format("parquet").option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.load(path)
 
 
@@ -151,7 +158,7 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
     Copies within a micro-batch can come from several files, so the one of lowest msg_id is
     chosen first; then copies of messages from earlier micro-batches go. Deduplication state holds one
-    digest per distinct message; use the RocksDB state store provider at scale.
+    digest per distinct message, which sessions of ``build_session`` keep on disk.
     """
     ship_package(messages.sparkSession)
     d = decode(messages).where(F.col("reason").isNull()).withColumn("_digest", F.sha2(F.col("value"), 256))

@@ -11,8 +11,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def latest_customer_orders(spark, base):
+    """The customer lookup before it is written."""
+    return customers.latest_per_customer(customers.customer_orders(spark, base))
+
+
 @pytest.mark.parametrize("query", [profile.card_profile, history.card_latest_postcode, scoring.rule_credit_score,
-                                   customers.customer_360_lookup, joins.department_scorecard,
+                                   latest_customer_orders, joins.department_scorecard,
                                    ranking.staff_sorted_listing])
 def test_no_cartesian_product_or_row_python(spark, small, query):
     plan = _plan(query(spark, small))
