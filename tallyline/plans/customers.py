@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import YEAR_FIRST, strict_timestamp
 from ..operators.dedup import keep_first
-from ..operators.ordering import desc
+from ..operators.ordering import asc, desc
 from ..session import work_dir
 from ..sources.tables import write_table
 
@@ -107,6 +107,37 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     ).withColumn("reject_reason", F.when(F.col("order_ts").isNull(), F.lit("bad_date")))
 
 
+#: Statuses counted in a customer's profile, with the column of each.
+COUNTED_STATUSES = {"CLOSED": "closed_orders", "CANCELED": "canceled_orders", "SUSPECTED_FRAUD": "suspected_fraud_orders"}
+
+
+def order_profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer with counts of different orders, the first and last order time and the latest status.
+
+    Orders are reduced to one row each before they are counted, so redelivered rows count once and a
+    customer with very many orders is counted by many tasks.
+    """
+    known = orders.where("order_customer_id is not null")
+    each = known.groupBy("order_customer_id", "order_id").agg(
+        F.min("order_ts").alias("first"), F.max("order_ts").alias("last"),
+        *(F.max(F.col("order_status") == status).alias(name) for status, name in COUNTED_STATUSES.items()))
+    totals = each.groupBy("order_customer_id").agg(
+        F.count("*").alias("orders"), *(F.count_if(name).alias(name) for name in COUNTED_STATUSES.values()),
+        F.min("first").alias("first_order"), F.max("last").alias("last_order"))
+    latest = keep_first(known.select("order_customer_id", "order_ts", "order_id", "order_status"), ["order_customer_id"],
+                        [desc("order_ts"), desc("order_id"), asc("order_status")])
+    profiles = totals.join(latest.select("order_customer_id", F.col("order_status").alias("last_status")), "order_customer_id")
+    names = customers.select("customer_id", "customer_fname", "customer_lname")
+    return (names.join(profiles, names["customer_id"] == profiles["order_customer_id"], "left").drop("order_customer_id")
+            .fillna(0, ["orders", *COUNTED_STATUSES.values()]))
+
+
+def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
+    """The order history of every customer in one row, for support."""
+    orders = typed_orders(read_orders(spark, base)).where("reject_reason is null")
+    return order_profiles(orders, read_customers(spark, base))
+
+
 CLOSED_ORDERS_SQL = """
 SELECT order_id, order_date, order_customer_id, upper(trim(order_status)) AS order_status
 FROM web_orders WHERE upper(trim(order_status)) = 'CLOSED'
@@ -140,6 +171,21 @@ WHERE CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{
        THEN try_strptime(regexp_replace(order_date, '\.\d+$', ''), '%Y-%m-%d %H:%M:%S') END IS NOT NULL
 """
 
+# DuckDB reference: one row per customer with order counts, times and the latest status.
+ORDER_PROFILE_SQL = f"""
+WITH o AS ({INGESTED_ORDERS_SQL}),
+n AS (SELECT order_customer_id AS id, count(DISTINCT order_id) AS orders,
+  count(DISTINCT order_id) FILTER (WHERE order_status = 'CLOSED') AS closed,
+  count(DISTINCT order_id) FILTER (WHERE order_status = 'CANCELED') AS canceled,
+  count(DISTINCT order_id) FILTER (WHERE order_status = 'SUSPECTED_FRAUD') AS suspected,
+  min(order_ts) AS first_order, max(order_ts) AS last_order FROM o GROUP BY 1),
+l AS (SELECT order_customer_id AS id, order_status, row_number() OVER (PARTITION BY order_customer_id
+  ORDER BY order_ts DESC, order_id DESC, order_status NULLS LAST) AS rn FROM o)
+SELECT s.customer_id, s.customer_fname, s.customer_lname, coalesce(n.orders, 0) AS orders,
+  coalesce(n.closed, 0) AS closed_orders, coalesce(n.canceled, 0) AS canceled_orders,
+  coalesce(n.suspected, 0) AS suspected_fraud_orders, n.first_order, n.last_order, l.order_status AS last_status
+FROM shoppers s LEFT JOIN n ON s.customer_id = n.id LEFT JOIN l ON s.customer_id = l.id AND l.rn = 1
+"""
 
 INGESTED = T.StructType([
     T.StructField("order_id", T.LongType()),

@@ -1,4 +1,4 @@
-"""History and live verdicts as one ledger: profiles that learn from verdicts, and look-up by card."""
+"""What follows from live verdicts: profiles that learn from them, look-up by card, daily figures and corrections."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from ..plans.fraud.load import clean_transactions, read_staging
 from ..plans.fraud.profile import card_profile_rows
 from ..plans.fraud.schemas import TRANSACTION_COLUMNS
 from ..plans.fraud.scores import parse_scores, read_score_lines
+from ..plans.fraud.scoring import read_geo, score_transactions_genuine
 from ..session import work_dir
 from .jobs import stream_ledger_sink
 
@@ -50,3 +51,36 @@ def ledger_by_card_prefix(spark: SparkSession, base: str, card: int | None = Non
     publish_ledger(read_ledger(spark, base), path)
     ledger = spark.read.parquet(path)
     return ledger if card is None else find_card(ledger, card)
+
+
+def fraud_figures(ledger: DataFrame, geo: DataFrame) -> DataFrame:
+    """Swipes, frauds and their amounts per day and state; unknown postcodes form a group without a state.
+
+    Swipes are added up per postcode first, so few rows are matched to states.
+    """
+    fraud = F.coalesce(F.col("status") == "FRAUD", F.lit(False))
+    places = ledger.groupBy(F.to_date("transaction_dt").alias("day"), "postcode").agg(
+        F.count("*").alias("swipes"), F.sum("amount").alias("amount"), F.count_if(fraud).alias("frauds"),
+        F.sum(F.when(fraud, F.col("amount")).otherwise(0)).alias("fraud_amount"))
+    return places.join(geo.select("postcode", "state"), "postcode", "left").groupBy("day", "state").agg(
+        F.sum("swipes").alias("swipes"), F.sum("amount").cast("decimal(28,3)").alias("amount"),
+        F.sum("frauds").alias("frauds"), F.sum("fraud_amount").cast("decimal(28,3)").alias("fraud_amount"))
+
+
+def daily_fraud_report(spark: SparkSession, base: str) -> DataFrame:
+    """Daily fraud figures by state over history and live verdicts."""
+    return fraud_figures(read_ledger(spark, base), read_geo(spark, base))
+
+
+def correct_late_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """The live ledger with verdicts given again in time order, and whether late arrival had made them differ.
+
+    All swipes take part in the new judgement, also those that a later message has replaced in the ledger.
+    """
+    live = stream_ledger_sink(spark, base).withColumnRenamed("status", "live_status")
+    judged = score_transactions_genuine(spark, base).select("msg_id", "status")
+    path = work_dir(spark, "correct_late_verdicts")
+    live.join(judged, "msg_id", "left").select(
+        "card_id", "transaction_dt", "msg_id", "amount", "postcode", "live_status", "status",
+        (F.col("status") != F.col("live_status")).alias("corrected")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -4,6 +4,7 @@ import pytest
 
 from tallyline.plans.fraud.load import clean_transactions, read_staging
 from tallyline.plans.fraud.profile import card_profile
+from tallyline.plans.fraud.scoring import read_geo, score_transactions_genuine
 from tallyline.streaming import feedback, jobs
 
 
@@ -34,3 +35,25 @@ def test_profiles_count_genuine_swipes_only(spark, small, ledger):
         r.card_id for r in jobs.stream_ledger_sink(spark, small).collect()}
     before = {r for r in card_profile(spark, small).collect() if r.card_id in unchanged}
     assert before == {r for r in rows if r.card_id in unchanged}
+
+
+def test_daily_figures_add_up_to_the_ledger(spark, small, ledger):
+    states = {r.postcode: r.state for r in read_geo(spark, small).collect()}
+    expected = {}
+    for (_, time), r in ledger.items():
+        figures = expected.setdefault((time.date(), states.get(r.postcode)), [0, 0, 0, 0])
+        fraud = r.status == "FRAUD"
+        for n, value in enumerate((1, r.amount, fraud, r.amount * fraud)):
+            figures[n] += value
+    rows = feedback.daily_fraud_report(spark, small).collect()
+    assert {(r.day, r.state): [r.swipes, r.amount, r.frauds, r.fraud_amount] for r in rows} == expected
+    assert len(rows) == len(expected)
+
+
+def test_verdicts_are_given_again_in_time_order(spark, small):
+    live = {r.msg_id: r for r in jobs.stream_ledger_sink(spark, small).collect()}
+    again = {r.msg_id: r.status for r in score_transactions_genuine(spark, small).collect()}
+    rows = feedback.correct_late_verdicts(spark, small).collect()
+    assert {r.msg_id: (r.live_status, r.status, r.corrected) for r in rows} == {
+        n: (r.status, again[n], again[n] != r.status) for n, r in live.items()}
+    assert len(rows) == len(live)
