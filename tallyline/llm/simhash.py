@@ -115,8 +115,9 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
 
     Documents link if their fingerprints differ in at most ``radius`` of 64 bits; a group is what
     links reach. Texts without words all have fingerprint 0 and link like any other. Returns a row
-    per document: key, doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of
-    its group (null if no member has an id).
+    per document: key, doc_id, fingerprint (16 hex digits), component_id, the smallest doc_id of
+    its group (null if no member has an id), and component, the group's smallest fingerprint as a
+    signed long. Only component tells groups apart where ids are missing or repeated.
     """
     hashed = saved(fingerprints(docs, shingle), "fingerprints")
     prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
@@ -124,19 +125,22 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     named = (prints.join(groups, F.col("fingerprint") == F.col("node"), "left")
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = named.join(smallest, "component").select("fingerprint", "component_id")
+    ids = named.join(smallest, "component").select("fingerprint", "component_id", "component")
     return hashed.join(ids, "fingerprint").select(
-        "key", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "key", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "component")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents grouped by fingerprints of three-word shingles at most two bits apart."""
-    return near_duplicates(read_documents(spark, folder), shingle=3, radius=2).drop("key")
+    return near_duplicates(read_documents(spark, folder), shingle=3, radius=2).drop("key", "component")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id, all columns unchanged."""
+    """One document of each group of near-duplicates, all columns unchanged.
+
+    That with the smallest id stays; documents without an id come last.
+    """
     groups = near_duplicates(docs, shingle, radius)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = first.groupBy("component_id").agg(F.min("key").alias("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    chosen = groups.groupBy("component").agg(first["key"].alias("key"))
     return rows_of(docs, chosen.select("key", F.lit(1).alias("copies")))

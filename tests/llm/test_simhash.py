@@ -38,7 +38,9 @@ def expected(rows, radius):
     for r, g in zip(rows, groups):
         if r[0] is not None:
             first[g] = min(first.get(g, r[0]), r[0])
-    return by_row((r[0], f"{p:016x}", first.get(g)) for r, p, g in zip(rows, prints, groups))
+    signed = [p - (p >> 63 << 64) for p in prints]
+    lowest = {g: min(p for p, other in zip(signed, groups) if other == g) for g in set(groups)}
+    return by_row((r[0], f"{p:016x}", first.get(g), lowest[g]) for r, p, g in zip(rows, prints, groups))
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -73,8 +75,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = clashing(table(spark, odd_documents()))
+    rng = random.Random(8)
+    rows = odd_documents() + [(None, prose(rng, 50), None, None) for _ in range(5)]
+    groups = plain_groups([plain_fingerprint(r[1]) for r in rows], 2)
+    ids = {}
+    for r, g in zip(rows, groups):
+        ids.setdefault(g, []).append(r[0])
+    docs = clashing(table(spark, rows))
     left = simhash.drop_near_copies(docs)
-    groups = {r.component_id for r in simhash.near_duplicates(docs, 3, 2).collect()}
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(groups)
+    kept = left.collect()
+    group_of = {r[:2]: g for r, g in zip(rows, groups)}
+    assert left.columns == docs.columns and sorted(group_of[r.doc_id, r.text] for r in kept) == sorted(ids)
+    assert all(r.doc_id == min((n for n in ids[group_of[r.doc_id, r.text]] if n is not None), default=None) for r in kept)
     assert simhash.drop_near_copies(table(spark, [])).count() == 0
