@@ -23,6 +23,9 @@ from tallyline.session import ship_package
 MOST_LANGUAGES, SAMPLE_TEXTS, SAMPLE_BYTES = 64, 200, 512
 #: Texts are compressed in parts of this many bytes, so that the dictionary helps all through a long one.
 PART_BYTES = 16_384
+#: Texts are rejected if the runner-up's size is within this share of the best. Of labelled texts that no dictionary was made
+#: of, this rejects one in a hundred, some of them mixed; of texts half in one language and half in another, one in three.
+MARGIN = 0.02
 #: Result for texts that have no language.
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -95,13 +98,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     docs = read_documents(spark, folder)
     dictionaries = learn_dictionaries(docs.where(~held_out()).select("text", "lang"))
-    judged = docs.select("doc_id", held_out().alias("held_out"), language(F.col("text"), dictionaries).alias("found"))
+    judged = docs.select("doc_id", held_out().alias("held_out"), language(F.col("text"), dictionaries, MARGIN).alias("found"))
     return judged.select("doc_id", "held_out", "found.*")
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents with a language that can be told, all columns unchanged."""
+def drop_undetermined(docs: DataFrame, margin: float = MARGIN) -> DataFrame:
+    """The documents with a language that can be told by more than the margin, all columns unchanged."""
     ship_package(docs.sparkSession)
     dictionaries = learn_dictionaries(docs.select("text", "lang"))
-    judged = docs.select(F.struct("*").alias("row"), language(F.col("text"), dictionaries).alias("found"))
+    judged = docs.select(F.struct("*").alias("row"), language(F.col("text"), dictionaries, margin).alias("found"))
     return judged.where(~F.col("found.rejected")).select("row.*")

@@ -33,3 +33,12 @@ def test_odd_rows(spark):
         assert judge.classify(text, 0.0) == ("und", 0.0, True)
     assert languages.Classifier({}).classify("words", 0.0)[0] == "und"
     assert languages.drop_undetermined(table(spark, [])).count() == 0
+
+
+def test_texts_in_two_languages_are_dropped(spark):
+    rng = random.Random(9)
+    clean = [(n, speech(rng, lang := rng.choice("ab") * 2, 60), lang, None) for n in range(300)]
+    mixed = [(n, f'{speech(rng, "aa", 36)} {speech(rng, "bb", 30)}', None, None) for n in range(300, 500)]
+    docs = table(spark, clean + mixed)
+    left = {r.doc_id for r in languages.drop_undetermined(docs).collect()}
+    assert {r[0] for r in clean} <= left and len(left) <= 480
