@@ -8,12 +8,11 @@ well, the text is rejected as undecided.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.rows import read_documents
@@ -29,28 +28,30 @@ MARGIN = 0.02
 #: Result for texts that have no language.
 UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
-SHARES = 1_000_000
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw text of each language, from a bounded sample of rows (text, lang).
 
-    Letters are lower-cased. The languages with most rows are learned. Of each, texts are drawn by their hash, so the same rows
-    give the same dictionaries.
+    Letters are lower-cased. The languages with most texts are learned. Of each, the distinct texts of lowest hash are taken,
+    so copies don't crowd out other texts, and the same rows give the same dictionaries.
     """
     known = labelled.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    sizes = (known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+             .orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect())
     if not sizes:
         return {}
-    draw = F.pmod(F.xxhash64("text"), F.lit(SHARES))
-    drawn = reduce(Column.__or__, ((F.col("lang") == row["lang"]) & (draw < math.ceil(2 * SAMPLE_TEXTS / row["count"] * SHARES))
-                                   for row in sizes))
-    sample = (known.where(drawn).select("lang", draw.alias("draw"), F.lower(F.substring("text", 1, SAMPLE_BYTES)).alias("text"))
-              .distinct().collect())
+    # Hashes spread evenly over all longs. Twice the texts needed lie below this bound, which makes up for the
+    # estimated count.
+    bounds = F.broadcast(labelled.sparkSession.createDataFrame(
+        [(row["lang"], 2.0**64 * 2 * SAMPLE_TEXTS / row["texts"] - 2.0**63) for row in sizes], "lang string, bound double"))
+    lowest = Window.partitionBy("lang").orderBy("draw", "text")
+    sample = (known.withColumn("draw", F.xxhash64("text")).join(bounds, "lang").where("draw <= bound")
+              .select("lang", "draw", F.lower(F.substring("text", 1, SAMPLE_BYTES)).alias("text")).distinct()
+              .withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= SAMPLE_TEXTS).collect())
     texts: dict[str, list[bytes]] = {row["lang"]: [] for row in sizes}
     for row in sorted(sample):
-        if len(texts[row["lang"]]) < SAMPLE_TEXTS:
-            texts[row["lang"]].append(row["text"].encode()[:SAMPLE_BYTES])
+        texts[row["lang"]].append(row["text"].encode()[:SAMPLE_BYTES])
     return {lang: b"\n".join(parts) for lang, parts in texts.items() if any(parts)}
 
 

@@ -42,3 +42,12 @@ def test_texts_in_two_languages_are_dropped(spark):
     docs = table(spark, clean + mixed)
     left = {r.doc_id for r in languages.drop_undetermined(docs).collect()}
     assert {r[0] for r in clean} <= left and len(left) <= 480
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rng = random.Random(10)
+    texts = [speech(rng, "aa", 20) for _ in range(40)]
+    docs = table(spark, [(n, t, "aa", None) for n, t in enumerate(texts)])
+    copies = docs.where("doc_id = 0").crossJoin(spark.range(400_000).select()).select(docs.columns)
+    learned = languages.learn_dictionaries(docs.union(copies))
+    assert sorted(learned["aa"].decode().split("\n")) == sorted(t.lower() for t in texts)
