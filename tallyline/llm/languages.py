@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tallyline.llm.rows import read_documents
 from tallyline.session import ship_package
 
-#: Bounds of the sample that dictionaries are made of: languages, texts per language, and the bytes of each text.
-MOST_LANGUAGES, SAMPLE_TEXTS, SAMPLE_BYTES = 64, 200, 512
+#: Bounds of the sample that dictionaries are made of: texts per language, and the bytes of each text.
+SAMPLE_TEXTS, SAMPLE_BYTES = 200, 512
+#: Texts in all dictionaries together. With more languages than fill it, each gets a smaller dictionary, so that all fit into
+#: some 300 MB of a Python worker.
+ALL_TEXTS = 25_600
 #: Texts are compressed in parts of this many bytes, so that the dictionary helps all through a long one.
 PART_BYTES = 16_384
 #: Texts are rejected if the runner-up's size is within this share of the best. Of labelled texts that no dictionary was made
@@ -33,22 +36,22 @@ LETTER = regex.compile(r"\p{L}")
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw text of each language, from a bounded sample of rows (text, lang).
 
-    Letters are lower-cased. The languages with most texts are learned. Of each, the distinct texts of lowest hash are taken,
-    so copies don't crowd out other texts, and the same rows give the same dictionaries.
+    Letters are lower-cased. Every language with text is learned. Of each, the distinct texts of lowest hash are taken, so
+    copies don't crowd out other texts, and the same rows give the same dictionaries.
     """
-    known = labelled.where("lang is not null and text is not null")
-    sizes = (known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
-             .orderBy(F.desc("texts"), "lang").limit(MOST_LANGUAGES).collect())
+    known = labelled.where("lang is not null and text <> ''")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
     if not sizes:
         return {}
-    # Hashes spread evenly over all longs. Twice the texts needed lie below this bound, which makes up for the
+    most = max(1, min(SAMPLE_TEXTS, ALL_TEXTS // len(sizes)))
+    # Hashes spread evenly over all longs. At least twice the texts needed lie below this bound, which makes up for the
     # estimated count.
     bounds = F.broadcast(labelled.sparkSession.createDataFrame(
         [(row["lang"], 2.0**64 * 2 * SAMPLE_TEXTS / row["texts"] - 2.0**63) for row in sizes], "lang string, bound double"))
     lowest = Window.partitionBy("lang").orderBy("draw", "text")
     sample = (known.withColumn("draw", F.xxhash64("text")).join(bounds, "lang").where("draw <= bound")
               .select("lang", "draw", F.lower(F.substring("text", 1, SAMPLE_BYTES)).alias("text")).distinct()
-              .withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= SAMPLE_TEXTS).collect())
+              .withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= most).collect())
     texts: dict[str, list[bytes]] = {row["lang"]: [] for row in sizes}
     for row in sorted(sample):
         texts[row["lang"]].append(row["text"].encode()[:SAMPLE_BYTES])

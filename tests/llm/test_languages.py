@@ -51,3 +51,12 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     copies = docs.where("doc_id = 0").crossJoin(spark.range(400_000).select()).select(docs.columns)
     learned = languages.learn_dictionaries(docs.union(copies))
     assert sorted(learned["aa"].decode().split("\n")) == sorted(t.lower() for t in texts)
+
+
+def test_every_language_is_learned(spark, monkeypatch):
+    docs = table(spark, [(n, f"text {n} of some language", f"l{n % 100}", None) for n in range(300)])
+    learned = languages.learn_dictionaries(docs)
+    assert len(learned) == 100 and all(text.count(b"\n") == 2 for text in learned.values())
+    monkeypatch.setattr(languages, "ALL_TEXTS", 50)
+    learned = languages.learn_dictionaries(docs)
+    assert len(learned) == 100 and all(text.count(b"\n") == 0 for text in learned.values())
