@@ -37,7 +37,8 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw text of each language, from a bounded sample of rows (text, lang).
 
     Letters are lower-cased. Every language with text is learned. Of each, the distinct texts of lowest hash are taken, so
-    copies don't crowd out other texts, and the same rows give the same dictionaries.
+    copies don't crowd out other texts, and the same rows give the same dictionaries. The passage of a long text starts at a
+    place that another hash chooses, so common openings don't fill the dictionaries.
     """
     known = labelled.where("lang is not null and text <> ''")
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()
@@ -48,9 +49,10 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     # estimated count.
     bounds = F.broadcast(labelled.sparkSession.createDataFrame(
         [(row["lang"], 2.0**64 * 2 * SAMPLE_TEXTS / row["texts"] - 2.0**63) for row in sizes], "lang string, bound double"))
+    start = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - SAMPLE_BYTES + 1, F.lit(1))).cast("int") + 1
     lowest = Window.partitionBy("lang").orderBy("draw", "text")
     sample = (known.withColumn("draw", F.xxhash64("text")).join(bounds, "lang").where("draw <= bound")
-              .select("lang", "draw", F.lower(F.substring("text", 1, SAMPLE_BYTES)).alias("text")).distinct()
+              .select("lang", "draw", F.lower(F.substring("text", start, SAMPLE_BYTES)).alias("text")).distinct()
               .withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= most).collect())
     texts: dict[str, list[bytes]] = {row["lang"]: [] for row in sizes}
     for row in sorted(sample):

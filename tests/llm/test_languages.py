@@ -60,3 +60,11 @@ def test_every_language_is_learned(spark, monkeypatch):
     monkeypatch.setattr(languages, "ALL_TEXTS", 50)
     learned = languages.learn_dictionaries(docs)
     assert len(learned) == 100 and all(text.count(b"\n") == 0 for text in learned.values())
+
+
+def test_common_openings_do_not_fill_dictionaries(spark):
+    rng = random.Random(12)
+    opening = "All rights reserved by the authors of this text. " * 12
+    rows = [(n, opening + speech(rng, lang := rng.choice("ab") * 2, 300), lang, None) for n in range(100)]
+    judge = languages.Classifier(languages.learn_dictionaries(table(spark, rows)))
+    assert all(judge.classify(speech(rng, lang, 60), 0.0)[0] == lang for lang in ["aa", "bb"] * 20)
