@@ -48,3 +48,26 @@ def hour_bucket(ts: Column, hours: int = 1) -> Column:
     from ..functions.dates import epoch_micros
 
     return F.floor(epoch_micros(ts) / F.lit(3_600_000_000 * hours))
+
+
+def with_rows_before(df: DataFrame, key: str, order: str, bucket: Column, before: int, segment_rows: int = 4096) -> DataFrame:
+    """Cut each key's rows, by ``order`` (tie-free within a key), into segments that carry the last rows of the one before.
+
+    Adds ``_segment`` and ``_carried``, true for the up to ``before`` rows repeated from the segment before. A window over (key,
+    _segment) then sees ``before`` earlier rows for every row that isn't carried, while a hot key spreads over as many tasks as
+    it has segments. ``bucket`` must not decrease along ``order``; rows are numbered within buckets first, and only one count per
+    (key, bucket) is added up along a key.
+    """
+    if not 0 < before <= segment_rows:
+        raise ValueError("a segment must hold the rows to carry over")
+    bucketed = df.withColumn("_rb_b", bucket)
+    earlier = Window.partitionBy(key).orderBy("_rb_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy(key, "_rb_b").agg(F.count("*").alias("_rb_n")).select(
+        key, "_rb_b", F.coalesce(F.sum("_rb_n").over(earlier), F.lit(0)).alias("_rb_offset"))
+    inside = Window.partitionBy(key, "_rb_b").orderBy(order)
+    position = F.col("_rb_offset") + F.row_number().over(inside) - 1
+    placed = bucketed.join(offsets, [key, "_rb_b"]).withColumn("_rb_at", position)
+    own, last_rows = F.floor(F.col("_rb_at") / segment_rows), F.col("_rb_at") % segment_rows >= segment_rows - before
+    segments = F.when(last_rows, F.array(own, own + 1)).otherwise(F.array(own))
+    return (placed.withColumn("_rb_own", own).withColumn("_segment", F.explode(segments))
+            .withColumn("_carried", F.col("_segment") > F.col("_rb_own")).drop("_rb_b", "_rb_offset", "_rb_at", "_rb_own"))
