@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dedup import keep_first
 from ..operators.ordering import desc
@@ -54,31 +55,31 @@ def stream_enrich(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(enriched.schema).parquet(f"{out}/enriched")
 
 
-def _scored_run(spark: SparkSession, base: str, name: str, update_lookup: bool) -> str:
+def _scored_run(spark: SparkSession, base: str, name: str) -> str:
     out = work_dir(spark, name)
-    swipes.run_scoring(spark, swipes.file_message_stream(spark, messages_path(base)), lookup_snapshot(spark, base, out),
-                       read_geo(spark, base), out, f"{out}/_checkpoint", update_lookup)
+    swipes.run_scoring(spark, swipes.file_message_stream(spark, messages_path(base)), card_lookup(spark, base),
+                       read_geo(spark, base), out, f"{out}/_checkpoint")
     return out
 
 
 def stream_score_stateful(spark: SparkSession, base: str) -> DataFrame:
-    out = _scored_run(spark, base, "stream_score_stateful", False)
+    out = _scored_run(spark, base, "stream_score_stateful")
     return swipes.ledger_rows(spark, out).select(*STATEFUL_COLUMNS)
 
 
 def stream_update_lookup(spark: SparkSession, base: str) -> DataFrame:
-    out = _scored_run(spark, base, "stream_update_lookup", True)
+    out = _scored_run(spark, base, "stream_update_lookup")
     return swipes.lookup_state(spark, out).select(*LOOKUP_COLUMNS)
 
 
 def stream_ledger_sink(spark: SparkSession, base: str) -> DataFrame:
-    out = _scored_run(spark, base, "stream_ledger_sink", False)
+    out = _scored_run(spark, base, "stream_ledger_sink")
     return swipes.ledger_view(swipes.ledger_rows(spark, out))
 
 
 def stream_late_events_report(spark: SparkSession, base: str) -> DataFrame:
     """Per day and card, the swipes of the scored ledger, how many of them arrived late, and their share."""
-    out = _scored_run(spark, base, "stream_late_events_report", False)
+    out = _scored_run(spark, base, "stream_late_events_report")
     scored = swipes.ledger_rows(spark, out).select("card_id", "transaction_dt", "msg_id", "is_late")
     ledger = keep_first(scored, ["card_id", "transaction_dt"], [desc("msg_id")])
     days = ledger.groupBy(F.to_date("transaction_dt").alias("day"), "card_id").agg(
@@ -86,11 +87,46 @@ def stream_late_events_report(spark: SparkSession, base: str) -> DataFrame:
     return days.withColumn("late_share", F.col("late_swipes") / F.col("swipes"))
 
 
-def fraud_stream_job(spark: SparkSession, base: str) -> DataFrame:
+def fraud_stream_job(spark: SparkSession, base: str, profiles: str | None = None) -> DataFrame:
+    """The whole live job over all landed messages.
+
+    Spending limits and scores come from the history in ``base``, or from the newest version below ``profiles``, a folder that
+    profile jobs publish to.
+    """
     out = work_dir(spark, "fraud_stream_job")
     return swipes.run_fraud_stream(spark, lambda: swipes.file_message_stream(spark, messages_path(base)),
-                                   lookup_snapshot(spark, base, out), read_geo(spark, base), out,
-                                   f"{out}/_checkpoint")
+                                   card_lookup(spark, base), read_geo(spark, base), out, f"{out}/_checkpoint", profiles=profiles)
+
+
+def start_live_run(spark: SparkSession, base: str, target: str, start: str, trigger: dict,
+                   profiles: str | None = None) -> list[StreamingQuery]:
+    """Score what arrives from the moment ``start`` on, until the returned queries are stopped.
+
+    Messages that the broker took in before ``start`` are never read. Ledger, rejects, lookup and progress are kept in
+    ``target``: a later call with it resumes where the run ended, from the same start, and scores what arrived meanwhile.
+    """
+    subscription = f"{target}/subscription"
+    if not swipes.exists(spark, f"{subscription}/_SUCCESS"):
+        spark.createDataFrame([(start,)], "start string").write.mode("overwrite").parquet(subscription)
+    first = F.lit(spark.read.parquet(subscription).first()["start"]).cast("timestamp_ntz")
+
+    def messages() -> DataFrame:
+        return swipes.file_message_stream(spark, messages_path(base)).where(F.col("broker_ts") >= first)
+
+    return swipes.start_fraud_stream(spark, messages, card_lookup(spark, base), read_geo(spark, base), target,
+                                     f"{target}/_checkpoint", trigger, profiles)
+
+
+def live_ledger(spark: SparkSession, target: str) -> DataFrame:
+    """The verdicts of a live run so far, one row per card and time."""
+    return swipes.ledger_view(swipes.ledger_rows(spark, target))
+
+
+def live_fraud_run(spark: SparkSession, base: str, start: str = "2025-07-02 00:00:00", target: str | None = None) -> DataFrame:
+    """Subscribe at ``start``, or resume the run kept in ``target``, score all that has arrived, and stop."""
+    out = target or work_dir(spark, "live_fraud_run")
+    swipes.await_all(start_live_run(spark, base, out, start, swipes.LANDED))
+    return live_ledger(spark, out)
 
 
 def starting_positions(messages: DataFrame) -> DataFrame:

@@ -4,30 +4,30 @@ Every query keeps a checkpoint. Sinks are either Spark's file sink (exactly once
 with its checkpoint) or ``foreachBatch`` writing each micro-batch to its own
 ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
 replaces its own output. The lookup is kept in the same way: each batch writes the
-rows of the cards that it changed, and the newest row of a card counts.
+rows of the cards that it changed, and the newest row of a card counts. It holds each
+card's last genuine time and place, so it is also the state from which the next batch is judged.
 No watermark is set: every swipe gets a verdict however late it is.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.dedup import keep_first
 from ..operators.ordering import asc, desc
 from ..plans.fraud.messages import ACCEPTED_COLUMNS, decode
-from ..plans.fraud.profile import LOOKUP_COLUMNS
+from ..plans.fraud.profile import LOOKUP_COLUMNS, one_per_card
 from ..plans.fraud.schemas import LOOKUP, MESSAGES
-from ..plans.fraud.scoring import base_rules, enrich
+from ..plans.fraud.scoring import MAX_SPEED_KMH, base_rules, enrich
+from ..plans.fraud.segments import SEGMENT_SWIPES, judge_arrivals
 from ..session import ship_package
-from .fold import score_card
 
 SCORED = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -44,19 +44,12 @@ SCORED = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-CARD_STATE = T.StructType([
-    T.StructField("last_ts", T.TimestampNTZType()),
-    T.StructField("postcode", T.StringType()),
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-])
-
 #: Take all that has landed, then stop; ``{"processingTime": "10 seconds"}`` runs until stopped.
 LANDED = {"availableNow": True}
 #: Micro-batches after which the lookup is written whole again, so that a read takes few folders.
 WHOLE_EVERY = 100
 
-#: Bytes of landed files that a micro-batch takes, so that the part of a busy card fits one task.
+#: Bytes of landed files that a micro-batch takes.
 BATCH_BYTES = 256 * 2**20
 #: Low bits of a topic's msg_id that hold the partition.
 PARTITION_BITS = 12
@@ -114,11 +107,18 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _folder(spark: SparkSession, path: str, create: bool = False):
+    """A folder's path and file system, after making it if asked."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if create:
+        files.mkdirs(place)
+    return place, files
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    place, files = _folder(spark, path)
+    return files.exists(place)
 
 
 ACCEPTED = T.StructType([f for f in SCORED.fields if f.name in ("msg_id", "card_id", "member_id", "amount", "pos_id",
@@ -166,14 +166,10 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
     return d.repartition("_digest").mapInArrow(first_copies, d.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
-def scored_stream(messages: DataFrame, lookup: DataFrame, geo: DataFrame) -> DataFrame:
-    """Score the stream in arrival order with per-card state seeded from the (static) lookup."""
-    ship_package(messages.sparkSession)
-    enriched = base_rules(enrich(decoded_stream(messages), lookup, geo))
-    cols = ["msg_id", "card_id", "member_id", "transaction_dt", "amount", "postcode", "pos_id", "score_rule",
-            "amount_rule", "lat", "lon", "last_txn_time", "last_txn_zip", "l_lat", "l_lon"]
-    return enriched.select(*cols).groupBy("card_id").applyInPandasWithState(
-        score_card, SCORED, CARD_STATE, "append", GroupStateTimeout.NoTimeout)
+def score_batch(batch: DataFrame, lookup: DataFrame, geo: DataFrame, segment_swipes: int = SEGMENT_SWIPES) -> DataFrame:
+    """Judge one micro-batch in arrival order, each card starting from its last time and place in the lookup."""
+    events = base_rules(enrich(batch, lookup, geo)).checkpoint()
+    return judge_arrivals(events, MAX_SPEED_KMH, segment_swipes).select(*SCORED.fieldNames())
 
 
 def lookup_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
@@ -194,13 +190,12 @@ def lookup_state(spark: SparkSession, out_dir: str, before: int | None = None) -
     return keep_first(both, ["card_id"], [desc("v")]).drop("v")
 
 
-def _versions(spark: SparkSession, lookup_dir: str) -> list[int]:
-    if not exists(spark, lookup_dir):
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers n of the folders ``v=<n>`` below ``path``, in order."""
+    place, files = _folder(spark, path)
+    if not files.exists(place):
         return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(lookup_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    names = [status.getPath().getName() for status in files.listStatus(place)]
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].lstrip("-").isdigit())
 
 
@@ -229,33 +224,75 @@ def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def publish_profiles(profiles: DataFrame, path: str) -> None:
+    """Publish one profile per card as the newest version below ``path``, for scoring runs to take up."""
+    spark = profiles.sparkSession
+    version = max([-1, *_versions(spark, path)]) + 1
+    one_per_card(profiles).write.parquet(f"{path}/v={version}")
+
+
+def _newest_profiles(spark: SparkSession, path: str) -> int:
+    """The newest version below ``path`` that is written whole."""
+    return next(v for v in reversed(_versions(spark, path)) if exists(spark, f"{path}/v={v}/_SUCCESS"))
+
+
+def published_profiles(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The profiles of a version below ``path``, by default the newest."""
+    return spark.read.schema(LOOKUP).parquet(f"{path}/v={_newest_profiles(spark, path) if version is None else version}")
+
+
+def _profiles_for(spark: SparkSession, path: str, out_dir: str, batch_id: int) -> DataFrame:
+    """The newest profiles when a batch first ran. The choice is kept as an empty folder, so a replay makes it again."""
+    chosen = f"{out_dir}/profiles_used/batch_id={batch_id}"
+    if not (versions := _versions(spark, chosen)):
+        versions = [_newest_profiles(spark, path)]
+        _folder(spark, f"{chosen}/v={versions[0]}", create=True)
+    return published_profiles(spark, path, versions[0])
+
+
+def with_limits(lookup: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The lookup with the spending limits and scores of newer profiles. Last times and places stay those of the lookup."""
+    fresh = profiles.select("card_id", F.lit(True).alias("_has"), F.col("ucl").alias("_ucl"), F.col("score").alias("_score"),
+                            *(F.col(c).alias(f"_{c}") for c in ("member_id", "last_txn_time", "last_txn_zip")))
+    both = lookup.withColumn("_known", F.lit(True)).join(fresh, "card_id", "full")
+    return both.select("card_id", *(
+        F.when(F.col("_has") if c in ("ucl", "score") else F.col("_known").isNull(), F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+        for c in LOOKUP_COLUMNS if c != "card_id"))
+
+
 def start_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, geo: DataFrame, out_dir: str,
-                  checkpoint: str, update_lookup: bool = True, trigger: dict = LANDED,
-                  whole_every: int = WHOLE_EVERY) -> StreamingQuery:
-    """Score the stream; write each micro-batch's scored rows (the ledger) and the lookup rows that it changes."""
-    if update_lookup and not _versions(spark, f"{out_dir}/lookup/whole"):
+                  checkpoint: str, trigger: dict = LANDED, whole_every: int = WHOLE_EVERY, profiles: str | None = None,
+                  segment_swipes: int = SEGMENT_SWIPES) -> StreamingQuery:
+    """Score the stream; write each micro-batch's scored rows (the ledger) and the lookup rows that it changes.
+
+    ``lookup`` is where the first run starts; a resumed run goes on with its own. With ``profiles``, a folder that
+    ``publish_profiles`` writes to, each micro-batch takes up the newest spending limits and scores there.
+    """
+    if not _versions(spark, f"{out_dir}/lookup/whole"):
         lookup.select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.withColumn("txn_date", F.to_date("transaction_dt")).write.mode("overwrite")
-         .partitionBy("txn_date").parquet(f"{out_dir}/ledger/batch_id={batch_id}"))
-        if update_lookup:
-            current, updates = lookup_state(spark, out_dir, batch_id), lookup_updates(batch)
-            if batch_id and batch_id % whole_every == 0:
-                current.write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v={batch_id}")
-            touched = current.join(updates.select("card_id"), "card_id", "left_semi")
-            apply_updates(touched, updates).write.mode("overwrite").parquet(f"{out_dir}/lookup/changes/v={batch_id}")
-        batch.unpersist()
-
-    return (scored_stream(messages, lookup, geo).writeStream.foreachBatch(write)
+        current = lookup_state(spark, out_dir, batch_id)
+        if profiles:
+            current = with_limits(current, _profiles_for(spark, profiles, out_dir, batch_id))
+        if profiles or batch_id and batch_id % whole_every == 0:
+            current.write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v={batch_id}")
+            current = spark.read.schema(LOOKUP).parquet(f"{out_dir}/lookup/whole/v={batch_id}")
+        ledger = f"{out_dir}/ledger/batch_id={batch_id}"
+        (score_batch(batch, current, geo, segment_swipes).withColumn("txn_date", F.to_date("transaction_dt"))
+         .write.mode("overwrite").partitionBy("txn_date").parquet(ledger))
+        updates = lookup_updates(spark.read.schema(SCORED).parquet(ledger))
+        touched = current.join(updates.select("card_id"), "card_id", "left_semi")
+        apply_updates(touched, updates).write.mode("overwrite").parquet(f"{out_dir}/lookup/changes/v={batch_id}")
+
+    return (decoded_stream(messages).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def run_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, geo: DataFrame, out_dir: str,
-                checkpoint: str, update_lookup: bool = True, whole_every: int = WHOLE_EVERY) -> None:
-    start_scoring(spark, messages, lookup, geo, out_dir, checkpoint, update_lookup,
-                  whole_every=whole_every).awaitTermination()
+                checkpoint: str, **options) -> None:
+    """``start_scoring`` over all that has landed."""
+    start_scoring(spark, messages, lookup, geo, out_dir, checkpoint, **options).awaitTermination()
 
 
 def ledger_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -270,24 +307,35 @@ def ledger_view(scored: DataFrame) -> DataFrame:
     return keep_first(scored.select(*LEDGER_COLUMNS), ["card_id", "transaction_dt"], [desc("msg_id")])
 
 
-def run_fraud_stream(spark: SparkSession, messages_factory, lookup: DataFrame, geo: DataFrame, out_dir: str,
-                     checkpoint_dir: str, trigger: dict = LANDED) -> DataFrame:
-    """The whole live job; needs a checkpoint folder and returns the ledger view once both queries end.
+def start_fraud_stream(spark: SparkSession, messages_factory: Callable[[], DataFrame], lookup: DataFrame, geo: DataFrame,
+                       out_dir: str, checkpoint_dir: str, trigger: dict = LANDED,
+                       profiles: str | None = None) -> list[StreamingQuery]:
+    """Start the whole live job; needs a checkpoint folder, from which it resumes after a stop.
 
-    ``messages_factory`` builds the message stream; it is called once for the
-    reject query and once for the scoring query, which keep separate checkpoints.
+    ``messages_factory`` builds the message stream; it is called once for the reject query and once for the scoring
+    query, which keep separate checkpoints.
     """
     if not checkpoint_dir:
         raise ValueError("a checkpoint location is required")
-    queries = [
+    return [
         start_decode(messages_factory(), out_dir, os.path.join(checkpoint_dir, "decode"), trigger),
         start_scoring(spark, messages_factory(), lookup, geo, out_dir, os.path.join(checkpoint_dir, "score"),
-                      trigger=trigger),
+                      trigger=trigger, profiles=profiles),
     ]
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries end; a failure of one ends the others."""
     try:
         while not all([query.awaitTermination(5) for query in queries]):
             pass
-    finally:  # a failure of one ends the other
+    finally:
         for query in queries:
             query.stop()
+
+
+def run_fraud_stream(spark: SparkSession, messages_factory: Callable[[], DataFrame], lookup: DataFrame, geo: DataFrame,
+                     out_dir: str, checkpoint_dir: str, trigger: dict = LANDED, profiles: str | None = None) -> DataFrame:
+    """Run the whole live job and return the ledger view once it ends."""
+    await_all(start_fraud_stream(spark, messages_factory, lookup, geo, out_dir, checkpoint_dir, trigger, profiles))
     return ledger_view(ledger_rows(spark, out_dir))

@@ -122,3 +122,72 @@ def test_a_subscription_from_the_latest_offset_reads_only_what_lands_later(spark
 
     n = [spark.read.parquet(path).count() for path in parts[:3]]
     assert [land(path) for path in parts[:3]] == [(n[0], 0), (n[0], n[1]), (n[0], n[1] + n[2])]
+
+
+def test_a_busy_card_is_judged_in_segments(spark, small, landed):
+    """Cards cut into segments of 20 swipes get the verdicts that they get whole."""
+    folder, _ = landed
+    whole, cut = (tempfile.mkdtemp(prefix="tallyline-segments-") for _ in range(2))
+    _run(spark, small, os.path.join(folder, "all"), whole)
+    _run(spark, small, os.path.join(folder, "all"), cut, segment_swipes=20)
+    assert sorted(swipes.ledger_rows(spark, whole).collect()) == sorted(swipes.ledger_rows(spark, cut).collect())
+
+
+def _profile_all(spark, small, ucl):
+    """Profiles made up for the test: every card of the stream has the same spending limit."""
+    cards = decode(spark.read.schema(MESSAGES).parquet(os.path.join(small, "pos_messages.parquet"))).select("card_id").distinct()
+    return cards.where("card_id is not null").selectExpr(
+        "card_id", "card_id AS member_id", f"CAST({ucl} AS DOUBLE) AS ucl", "500D AS score",
+        "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS last_txn_time", "CAST(NULL AS STRING) AS last_txn_zip")
+
+
+def test_refreshed_profiles_change_later_verdicts_only(spark, small, landed):
+    _, parts = landed
+    out = tempfile.mkdtemp(prefix="tallyline-refresh-")
+    source, profiles = os.path.join(out, "landing"), os.path.join(out, "profiles")
+    seen = set()
+    for n, ucl in enumerate([1e12, 0]):
+        swipes.publish_profiles(_profile_all(spark, small, ucl), profiles)
+        spark.read.parquet(parts[n]).coalesce(1).write.parquet(os.path.join(source, f"part-{n}"))
+        _run(spark, small, source, out, profiles=profiles)
+        rows = {r.msg_id: r for r in swipes.ledger_rows(spark, out).collect()}
+        later = [r for m, r in rows.items() if m not in seen]
+        assert later and all(r.amount_rule == (ucl == 0 and r.amount > 0) for r in later)
+        seen |= set(rows)
+    assert {r.ucl for r in swipes.lookup_state(spark, out).collect() if r.ucl is not None} >= {0.0}
+    # A batch that runs again takes the profiles that it took first.
+    assert {r.ucl for r in swipes._profiles_for(spark, profiles, out, 0).collect()} == {1e12}
+
+
+def test_a_live_run_skips_the_past_stops_and_resumes(spark, small, landed):
+    _, parts = landed
+    base = tempfile.mkdtemp(prefix="tallyline-live-")
+    for name in ("card_txn_staging", "score_lines", "postcode_geo"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    landing, target = os.path.join(base, "pos_messages.parquet"), os.path.join(base, "run")
+
+    def land(n):
+        spark.read.parquet(parts[n]).coalesce(1).write.parquet(os.path.join(landing, f"part-{n}"))
+
+    land(0)
+    first = spark.read.parquet(parts[0])
+    start = str(first.agg(F.percentile_approx("broker_ts", 0.5)).first()[0])
+    queries = jobs.start_live_run(spark, base, target, start, {"processingTime": "1 second"})
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        before = {r.msg_id for r in jobs.live_ledger(spark, target).collect()}
+        land(1)
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    skipped = {r.msg_id for r in first.where(F.col("broker_ts") < F.lit(start).cast("timestamp_ntz")).collect()}
+    assert before and skipped and not before & skipped
+    land(2)
+    resumed = sorted(jobs.live_fraud_run(spark, base, "2030-01-01 00:00:00", target).collect())
+    assert resumed == sorted(jobs.live_fraud_run(spark, base, start).collect())
+    assert not skipped & {r.msg_id for r in swipes.read_batches(spark, f"{target}/rejects", swipes.REJECTS).collect()}
+    assert sorted(jobs.live_fraud_run(spark, base, "2000-01-01 00:00:00").collect()) == sorted(jobs.fraud_stream_job(spark, base).collect())
