@@ -161,9 +161,11 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
     digest per distinct message, which sessions of ``build_session`` keep on disk.
     """
     ship_package(messages.sparkSession)
-    d = decode(messages).where(F.col("reason").isNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-    d = d.drop("value", "raw", "reason")
-    return d.repartition("_digest").mapInArrow(first_copies, d.schema).dropDuplicates(["_digest"]).drop("_digest")
+    digested = messages.select("msg_id", "broker_ts", "value", F.sha2("value", 256).alias("_digest"))
+    first = digested.repartition("_digest").mapInArrow(first_copies, digested.schema)
+    # Copies decode alike, so only the first of each is decoded.
+    accepted = decode(first).where(F.col("reason").isNull()).withColumn("_digest", F.sha2("value", 256))
+    return accepted.drop("value", "raw", "reason").dropDuplicates(["_digest"]).drop("_digest")
 
 
 def score_batch(batch: DataFrame, lookup: DataFrame, geo: DataFrame, segment_swipes: int = SEGMENT_SWIPES) -> DataFrame:
@@ -279,8 +281,9 @@ def start_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, g
             current.write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v={batch_id}")
             current = spark.read.schema(LOOKUP).parquet(f"{out_dir}/lookup/whole/v={batch_id}")
         ledger = f"{out_dir}/ledger/batch_id={batch_id}"
+        # One file per day: late swipes reach far back, and a micro-batch is of limited size.
         (score_batch(batch, current, geo, segment_swipes).withColumn("txn_date", F.to_date("transaction_dt"))
-         .write.mode("overwrite").partitionBy("txn_date").parquet(ledger))
+         .repartition("txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(ledger))
         updates = lookup_updates(spark.read.schema(SCORED).parquet(ledger))
         touched = current.join(updates.select("card_id"), "card_id", "left_semi")
         apply_updates(touched, updates).write.mode("overwrite").parquet(f"{out_dir}/lookup/changes/v={batch_id}")
