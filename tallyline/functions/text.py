@@ -29,13 +29,25 @@ def number_to_text(col: Column) -> Column:
     return F.regexp_replace(no_trailing, r"^(-?)0+(\.)", "$1$2")
 
 
-def nth_position(col: Column, sub: str, n: int) -> Column:
-    """1-based position of the ``n``-th occurrence of ``sub`` in ``col``, 0 when absent."""
+def nth_position(col: Column, sub: str, n: int, start: int = 1) -> Column:
+    """1-based position of the ``n``-th ``sub`` at or after character ``start``; 0 when there is none.
 
-    pos = F.locate(sub, col, 1)
+    A negative ``start`` counts from the end (-1 is the last character), and the search runs towards the beginning. A start
+    outside the text finds nothing.
+    """
+    if start < 0:
+        found = _nth_from(F.reverse(col), sub[::-1], n, max(1 - start - len(sub), 1))
+        found = F.when(found > 0, F.length(col) - found - len(sub) + 2).otherwise(0)
+    else:
+        found = _nth_from(col, sub, n, start)
+    return F.when(F.length(col) >= abs(start), found if start else F.lit(0)).when(col.isNotNull(), 0)
+
+
+def _nth_from(col: Column, sub: str, n: int, start: int) -> Column:
+    pos = F.locate(sub, col, start)
     for _ in range(n - 1):
         pos = F.when(pos > 0, F.call_function("locate", F.lit(sub), col, pos + 1)).otherwise(F.lit(0))
-    return F.when(col.isNotNull(), pos)
+    return pos
 
 
 def text_after_nth(col: Column, sub: str, n: int) -> Column:

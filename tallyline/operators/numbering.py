@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import Spec, sort_columns
+from .ordering import Spec, asc, sort_columns
 
 
 def global_row_number(df: DataFrame, spec: Spec, name: str = "row_num", partitions: int | None = None) -> DataFrame:
@@ -39,6 +39,23 @@ def global_row_number(df: DataFrame, spec: Spec, name: str = "row_num", partitio
     return numbered.drop("_pid", "_mid", "_offset")
 
 
+def ranks_within(df: DataFrame, group: str, value: tuple[str, str, str], ties: Spec) -> DataFrame:
+    """Add row_num, rnk and dense_rnk of each row within its group, ordered by ``value`` and then ``ties``.
+
+    A window per group would sort a whole group in one task. Here all rows, and all different values, are numbered over the whole
+    table, and ranks are differences to where a value and its group begin. Null groups and values count as any other.
+    """
+    by_group, name = asc(group), value[0]
+    rows = global_row_number(df, [by_group, value, *ties], "_at")
+    values = global_row_number(rows.groupBy(group, name).agg(F.min("_at").alias("_first")), [by_group, value], "_nth")
+    groups = values.groupBy(F.col(group).alias("_g")).agg(F.min("_first").alias("_start"), F.min("_nth").alias("_start_nth"))
+    begins = values.join(groups, F.col(group).eqNullSafe(F.col("_g"))).select(
+        "_g", F.col(name).alias("_v"), "_start", (F.col("_first") - F.col("_start") + 1).cast("int").alias("rnk"),
+        (F.col("_nth") - F.col("_start_nth") + 1).cast("int").alias("dense_rnk"))
+    ranked = rows.join(begins, F.col(group).eqNullSafe(F.col("_g")) & F.col(name).eqNullSafe(F.col("_v")))
+    return ranked.select(*df.columns, (F.col("_at") - F.col("_start") + 1).cast("int").alias("row_num"), "rnk", "dense_rnk")
+
+
 def first_n(df: DataFrame, spec: Spec, n: int, name: str = "list_position") -> DataFrame:
     """The first ``n`` rows in ``spec`` order, numbered 1..n (a top-n, planned as TakeOrderedAndProject)."""
     from pyspark.sql import Window

@@ -10,6 +10,7 @@ from ..functions.dates import YEAR_FIRST, strict_timestamp
 from ..operators.dedup import keep_first
 from ..operators.ordering import asc, desc
 from ..session import work_dir
+from ..sources.landing import wait_for_files
 from ..sources.tables import write_table
 
 ORDERS = T.StructType([
@@ -99,10 +100,11 @@ def import_customers_to_table(spark: SparkSession, base: str, name: str = "custo
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Landed order rows with ``order_ts`` and a reject reason for dates that do not parse."""
-    ts = strict_timestamp(F.regexp_replace(F.col("order_date"), r"\.\d+$", ""), YEAR_FIRST)
-    ts = F.when(F.col("order_date").rlike(ORDER_TIME), ts)
+    whole = strict_timestamp(F.regexp_replace(F.col("order_date"), r"\.\d+$", ""), YEAR_FIRST)
+    fraction = F.concat(F.lit("0"), F.regexp_extract("order_date", r"\.\d{1,6}", 0)).cast("decimal(18,6)")
+    ts = F.when(F.col("order_date").rlike(ORDER_TIME), whole + F.make_dt_interval(secs=fraction))
     return raw.select(
-        "order_id", "order_date", ts.alias("order_ts"), "order_customer_id",
+        *(c for c in raw.columns if c not in ORDERS.names), "order_id", "order_date", ts.alias("order_ts"), "order_customer_id",
         normal_status(F.col("order_status")).alias("order_status"),
     ).withColumn("reject_reason", F.when(F.col("order_ts").isNull(), F.lit("bad_date")))
 
@@ -138,6 +140,32 @@ def customer_order_profile(spark: SparkSession, base: str) -> DataFrame:
     return order_profiles(orders, read_customers(spark, base))
 
 
+def retention(orders: DataFrame, until: str) -> DataFrame:
+    """By month of first order, how many customers order in each later month up to that of the day ``until``.
+
+    Orders are reduced to one row per customer and month first, so heavy customers cost no more than others.
+    """
+    last = F.lit(until).cast("date")
+    months = orders.where(F.to_date("order_ts") <= last).select(
+        "order_customer_id", F.trunc("order_ts", "month").alias("month")).distinct()
+    first = months.groupBy("order_customer_id").agg(F.min("month").alias("cohort"))
+    months_between = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    active = months.join(first, "order_customer_id").groupBy("cohort", months_between.alias("month_no")).agg(
+        F.count("*").alias("active"))
+    cohorts = first.groupBy("cohort").agg(F.count("*").alias("customers"))
+    ends = 12 * (F.year(last) - F.year("cohort")) + F.month(last) - F.month("cohort")
+    grid = cohorts.select("*", F.explode(F.sequence(F.lit(0), ends)).alias("month_no"))
+    return grid.join(active, ["cohort", "month_no"], "left").fillna(0, ["active"]).select(
+        "cohort", "month_no", "customers", "active", (F.col("active") / F.col("customers")).alias("share"))
+
+
+def customer_retention(spark: SparkSession, base: str, until: str = "2025-06-30") -> DataFrame:
+    """Retention over all accepted orders of known customers."""
+    orders = typed_orders(read_orders(spark, base)).where("reject_reason is null")
+    known = read_customers(spark, base).select(F.col("customer_id").alias("order_customer_id"))
+    return retention(orders.join(known, "order_customer_id", "left_semi"), until)
+
+
 CLOSED_ORDERS_SQL = """
 SELECT order_id, order_date, order_customer_id, upper(trim(order_status)) AS order_status
 FROM web_orders WHERE upper(trim(order_status)) = 'CLOSED'
@@ -164,7 +192,8 @@ IMPORT_CUSTOMERS_SQL = "SELECT * FROM shoppers"
 INGESTED_ORDERS_SQL = r"""
 SELECT order_id, order_date,
   CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
-       THEN try_strptime(regexp_replace(order_date, '\.\d+$', ''), '%Y-%m-%d %H:%M:%S') END AS order_ts,
+       THEN try_strptime(regexp_replace(order_date, '\.\d+$', ''), '%Y-%m-%d %H:%M:%S')
+         + to_microseconds(CAST(rpad(substr(regexp_extract(order_date, '\.(\d+)$', 1), 1, 6), 6, '0') AS BIGINT)) END AS order_ts,
   order_customer_id, upper(trim(order_status)) AS order_status
 FROM web_orders
 WHERE CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
@@ -233,7 +262,11 @@ def ingest_order_files(spark: SparkSession, base: str, target: str | None = None
     return ingest_orders(spark, orders_path(base), target or work_dir(spark, "ingest_order_files"))
 
 
-def customer_360_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """The daily job on ``target``, which keeps what earlier runs ingested; a fresh folder starts empty."""
+def customer_360_job(spark: SparkSession, base: str, target: str | None = None, wait_seconds: float = 3600) -> DataFrame:
+    """The daily job on ``target``, which keeps what earlier runs ingested; a fresh folder starts empty.
+
+    Waits up to ``wait_seconds`` for the first order file to land, then fails.
+    """
+    wait_for_files(spark, orders_path(base), wait_seconds)
     return run_customer_360(spark, orders_path(base), read_customers(spark, base),
                             target or work_dir(spark, "customer_360_job"))

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ...functions.dates import DAY_FIRST, YEAR_FIRST, first_timestamp
+from ...session import work_dir
 from .common import postcode_text
 from .schemas import MESSAGE_BODY, MESSAGES
 
@@ -76,8 +78,22 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("msg_id", "raw", "reason")
 
 
+def run_decode(messages: DataFrame, out_dir: str) -> dict[str, str]:
+    """Decode all messages once, writing accepted swipes and rejects (msg_id, raw, reason) to two tables."""
+    rejected = F.col("reason").isNotNull()
+    rows = decode(messages).select(*ACCEPTED_COLUMNS, F.when(rejected, F.col("raw")).alias("raw"), "reason",
+                                   rejected.alias("rejected"))
+    rows.write.mode("overwrite").partitionBy("rejected").parquet(out_dir)
+    return {"accepted": f"{out_dir}/rejected=false", "rejects": f"{out_dir}/rejected=true"}
+
+
 def decode_pos_messages(spark: SparkSession, base: str) -> DataFrame:
-    return accepted(decode(read_messages(spark, base))).select(*ACCEPTED_COLUMNS)
+    """Decode the messages into a fresh folder and return the accepted ones."""
+    messages, out = read_messages(spark, base), work_dir(spark, "decode_pos_messages")
+    run_decode(messages, out)
+    # Read through the whole table, which exists even if no message is accepted.
+    schema = T.StructType([*decode(messages).select(*ACCEPTED_COLUMNS).schema, T.StructField("rejected", T.BooleanType())])
+    return spark.read.schema(schema).parquet(out).where("not rejected").drop("rejected")
 
 
 # DuckDB reference: every message with its typed fields and raw text.

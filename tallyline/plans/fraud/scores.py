@@ -64,6 +64,25 @@ def member_score_weekly_job(spark: SparkSession, base: str, name: str = "member_
     return spark.table(name)
 
 
+def score_files_table(spark: SparkSession, folder: str, name: str = "score_files") -> DataFrame:
+    """Make a folder of score files readable as the table ``name``: member_id, score, and bad_line for malformed lines.
+
+    Lines end with a line feed only, and every line is a row. The table is a view over the files, so those that land later appear too.
+    """
+    lines = f"{name}_lines"
+    spark.sql(f"DROP TABLE IF EXISTS {lines}")
+    spark.sql(f"CREATE TABLE {lines} (value STRING) USING text OPTIONS (lineSep '\\n') LOCATION '{folder}'")
+    pattern = LINE_PATTERN.replace("\\", "\\\\")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {name} AS
+        SELECT CASE WHEN good THEN CAST(regexp_extract(line, '{pattern}', 1) AS BIGINT) END AS member_id,
+               CASE WHEN good THEN CAST(regexp_extract(line, '{pattern}', 2) AS DOUBLE) END AS score,
+               CASE WHEN NOT good THEN line END AS bad_line
+        FROM (SELECT line, line RLIKE '{pattern}' AS good
+              FROM (SELECT regexp_replace(value, '\\\\s+$', '') AS line FROM {lines}))""")
+    return spark.table(name)
+
+
 # DuckDB reference: one score per member.
 MEMBER_SCORES_SQL = r"""
 WITH t AS (SELECT regexp_replace(line, '\s+$', '') AS l FROM score_lines)

@@ -127,15 +127,20 @@ def score_events(
         current = scored.select(*events.columns, F.col("_next").alias("_cand")).checkpoint()
 
 
-def prepared_events(spark: SparkSession, base: str) -> DataFrame:
-    """Incoming swipes enriched with the lookup (built from history) and coordinates, with base rules."""
+def prepared_events(spark: SparkSession, base: str, lookup_table: str | None = None) -> DataFrame:
+    """Incoming swipes enriched with the lookup and coordinates, with base rules.
+
+    The lookup is built from history, or read from ``lookup_table``, such as the hourly batch publishes. That table is bucketed by
+    card, so only the swipes are shuffled to meet it.
+    """
     geo = read_geo(spark, base)
     events = incoming_swipes(decode(read_messages(spark, base)))
-    return base_rules(enrich(events, card_lookup(spark, base), geo))
+    lookup = spark.table(lookup_table) if lookup_table else card_lookup(spark, base)
+    return base_rules(enrich(events, lookup, geo))
 
 
-def score_transactions(spark: SparkSession, base: str, advance: str) -> DataFrame:
-    return score_events(prepared_events(spark, base), advance).select(*SCORED_COLUMNS)
+def score_transactions(spark: SparkSession, base: str, advance: str, lookup_table: str | None = None) -> DataFrame:
+    return score_events(prepared_events(spark, base, lookup_table), advance).select(*SCORED_COLUMNS)
 
 
 def score_transactions_always(spark: SparkSession, base: str) -> DataFrame:

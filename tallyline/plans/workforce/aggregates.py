@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...functions.numbers import rounded_mean
 from ...operators.reshape import pivot_count, pivot_sum, stack_rows
 from .tables import departments, locations, staff
 
 
 def _avg2(col: str = "salary"):
-    return F.round(F.avg(col), 2).cast("decimal(12,2)")
+    return rounded_mean(col).cast("decimal(12,2)")
 
 
 def distinct_job_departments(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +45,7 @@ def labelled_aggregate_rows(spark: SparkSession, base: str) -> DataFrame:
     out = stack_rows(staff(spark, base), [
         ("max_salary", F.max("salary").cast(v)),
         ("min_salary", F.min("salary").cast(v)),
-        ("avg_salary", F.round(F.avg("salary"), 2).cast(v)),
+        ("avg_salary", rounded_mean("salary").cast(v)),
         ("with_commission", F.count("commission_pct").cast(v)),
         ("no_department", F.count_if(F.col("department_id").isNull()).cast(v)),
     ])

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ...operators.numbering import global_row_number
 from ...operators.ordering import asc
+from ...operators.versions import compare_versions
 from ...session import table_name, work_dir
 from ..fraud.members import read_members
-from .tables import DEDUP_STAFF_SQL, JOB_HISTORY, clean_staff, job_history, locations, staff
+from .tables import DEDUP_STAFF_SQL, JOB_HISTORY, clean_staff, dedup_order, job_history, locations, staff
 
 
 def update_where(df: DataFrame, predicate, assignments: dict) -> DataFrame:
@@ -115,6 +116,27 @@ def history_entries(current: DataFrame, history: DataFrame, as_of: str = "2025-0
         F.lit(as_of).cast("date").alias("end_date"), "job_id", "department_id")
 
 
+def job_changes(compared: DataFrame, history: DataFrame, as_of: str = "2025-07-01") -> DataFrame:
+    """History entries for the old job and department of every changed row of a comparison in which either differs.
+
+    The entry starts at the employee's latest history end date, else the hire date.
+    """
+    moved = compared.where(F.arrays_overlap("changed_columns", F.array(F.lit("job_id"), F.lit("department_id"))))
+    last_end = history.groupBy("employee_id").agg(F.max("end_date").alias("_last_end"))
+    return moved.join(last_end, "employee_id", "left").select(
+        "employee_id", F.coalesce("_last_end", "old.hire_date").alias("start_date"), F.lit(as_of).cast("date").alias("end_date"),
+        "old.job_id", "old.department_id")
+
+
+def compare_staff(old: DataFrame, new: DataFrame, history: DataFrame, history_path: str) -> DataFrame:
+    """The differences between two versions of staff; job changes are appended to the history table at ``history_path``."""
+    compared = compare_versions(old, new, "employee_id", dedup_order(new)).checkpoint()
+    job_changes(compared, history).write.mode("append").parquet(history_path)
+    shown = ("job_id", "department_id", "salary")
+    return compared.select("employee_id", "change", F.array_join("changed_columns", ",").alias("changed_columns"),
+                           *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in shown for side in ("old", "new")))
+
+
 def capture_job_history(spark: SparkSession, base: str) -> DataFrame:
     """Emit the history entries and append them to a copy of the job history table."""
     entries = history_entries(clean_staff(spark, base), job_history(spark, base))
@@ -155,18 +177,22 @@ COMMENTS = {
 
 
 def create_workforce_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Create the typed tables with table and column comments, load them, and describe them."""
+    """Create the typed tables with table and column comments, load them, and describe them.
+
+    They are named ``workforce_<table>``; a rerun replaces them.
+    """
     from .tables import SCHEMAS
 
     rows = []
     for name, schema in SCHEMAS.items():
-        tname = table_name(name)
+        tname = f"workforce_{name.removeprefix('work_')}"
+        spark.sql(f"DROP TABLE IF EXISTS {tname}")
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{f.name.replace('_', ' ')}'" for f in schema)
         spark.sql(f"CREATE TABLE {tname} ({cols}) USING parquet LOCATION '{work_dir(spark, name)}' "
                   f"COMMENT '{COMMENTS[name]}'")
         spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet").write.insertInto(tname)
         rows.append(spark.sql(f"DESCRIBE TABLE {tname}").where(~F.col("col_name").startswith("#")).select(
-            F.lit(name).alias("table_name"), F.col("col_name").alias("column_name"), "data_type", "comment"))
+            F.lit(tname).alias("table_name"), F.col("col_name").alias("column_name"), "data_type", "comment"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

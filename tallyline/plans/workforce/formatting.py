@@ -26,6 +26,18 @@ def staff_name_formats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def phone_positions(s: DataFrame) -> DataFrame:
+    """Where the dots of phone numbers stand, searched from either end, and the local number after the last dot."""
+    searches = {"dot_from_5": (5, 1), "dot2_from_4": (4, 2), "last_dot": (-1, 1), "dot2_from_end": (-1, 2), "dot_back_from_6": (-6, 1)}
+    return s.select("employee_id", *(nth_position(F.col("phone_number"), ".", n, start).alias(name)
+                                     for name, (start, n) in searches.items()),
+                    F.substring_index("phone_number", ".", -1).alias("local_number"))
+
+
+def staff_phone_positions(spark: SparkSession, base: str) -> DataFrame:
+    return phone_positions(clean_staff(spark, base))
+
+
 def staff_phone_commission_text(spark: SparkSession, base: str) -> DataFrame:
     s = clean_staff(spark, base)
     text = number_to_text(F.col("commission_pct"))

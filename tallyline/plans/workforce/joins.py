@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...functions.numbers import rounded_mean
 from .tables import departments, job_history, locations, staff
 
 PAIR_COLUMNS = ["department_id", "department_name", "employee_id", "last_name"]
@@ -49,7 +50,7 @@ def scorecard(d: DataFrame, s: DataFrame, loc: DataFrame, hist: DataFrame) -> Da
     """Each fact is aggregated per department before joining, so no join fans out."""
     per_dept = s.where(F.col("department_id").isNotNull()).groupBy("department_id").agg(
         F.max("salary").alias("max_salary"), F.min("salary").alias("min_salary"),
-        F.round(F.avg("salary"), 2).cast("decimal(12,2)").alias("avg_salary"),
+        rounded_mean("salary").cast("decimal(12,2)").alias("avg_salary"),
         F.sum("salary").cast("decimal(18,2)").alias("sum_salary"), F.count(F.lit(1)).alias("headcount"),
     )
     resigned = hist.where(F.col("department_id").isNotNull()).groupBy("department_id").agg(

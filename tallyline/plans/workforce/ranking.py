@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ...operators.dedup import nth_within_key, number_within_key
-from ...operators.numbering import first_n, global_row_number
+from ...operators.numbering import first_n, global_row_number, ranks_within
 from ...operators.ordering import asc, desc
 from .tables import DEDUP_STAFF_SQL, clean_staff, dedup_order, staff
 
@@ -52,12 +52,9 @@ def lowest_earners_per_department(spark: SparkSession, base: str) -> DataFrame:
 
 
 def salary_rank_variants(spark: SparkSession, base: str) -> DataFrame:
-    s = clean_staff(spark, base)
-    by_salary = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_first())
-    tie_broken = Window.partitionBy("department_id").orderBy(F.col("salary").desc_nulls_first(), "employee_id")
-    return s.select("employee_id", "department_id", "salary",
-                    F.row_number().over(tie_broken).alias("row_num"), F.rank().over(by_salary).alias("rnk"),
-                    F.dense_rank().over(by_salary).alias("dense_rnk"))
+    """Row number, rank and dense rank of salaries in each department, highest (and unknown ones) first."""
+    rows = clean_staff(spark, base).select("employee_id", "department_id", "salary")
+    return ranks_within(rows, "department_id", desc("salary", "first"), [asc("employee_id")])
 
 
 LISTING_ORDER = [asc("department_id", "last"), desc("salary", "first"), asc("last_name"), asc("employee_id")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ...functions.numbers import rounded_mean
 from ...operators.joins import not_in
 from .tables import departments, job_history, staff
 
@@ -39,17 +40,15 @@ def same_job_as_employee(spark: SparkSession, base: str, employee: int = 100) ->
 
 
 def salary_extremes(spark: SparkSession, base: str) -> DataFrame:
-    """Rows at the maximum, the minimum and above the rounded average; the limits are scalar subqueries."""
+    """Rows at the maximum, the minimum and above the rounded average, one row per label that applies.
+
+    The limits are scalar subqueries, which Spark merges into one aggregate.
+    """
     s = staff(spark, base).where(F.col("salary").isNotNull())
-    top = s.select(F.max("salary")).scalar()
-    bottom = s.select(F.min("salary")).scalar()
-    mean = s.select(F.round(F.avg("salary"), 2)).scalar()
-    cols = ["employee_id", "last_name", "salary"]
-    return (
-        s.where(F.col("salary") == top).select(F.lit("max").alias("which"), *cols)
-        .unionByName(s.where(F.col("salary") == bottom).select(F.lit("min").alias("which"), *cols))
-        .unionByName(s.where(F.col("salary") > mean).select(F.lit("above_avg").alias("which"), *cols))
-    )
+    top, bottom, mean = (s.select(limit).scalar() for limit in (F.max("salary"), F.min("salary"), rounded_mean("salary")))
+    salary = F.col("salary")
+    labels = F.array(F.when(salary == top, "max"), F.when(salary == bottom, "min"), F.when(salary > mean, "above_avg"))
+    return s.select(F.explode(F.array_compact(labels)).alias("which"), "employee_id", "last_name", "salary")
 
 
 def _pairs(spark: SparkSession, base: str):

@@ -63,6 +63,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + f"/tallyline-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def published_dir(spark: SparkSession, name: str) -> str:
+    """The folder, the same in every run, where a job publishes a table for others that share the checkpoint folder's parent."""
+    parent = ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    return f"{parent}/tallyline-published/{name}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for writers (such as embedded JDBC) that need a plain path."""
     if path.startswith("file://"):

@@ -8,6 +8,7 @@ replayed batch replaces its own output and the table never holds a batch twice.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,17 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
+def wait_for_files(spark: SparkSession, path: str, seconds: float, every: float = 60) -> None:
+    """Return once a file lies at or below ``path``; fail if none has landed after so many seconds."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    end = time.monotonic() + seconds
+    while not (files.exists(place) and files.listFiles(place, True).hasNext()):
+        if (left := end - time.monotonic()) <= 0:
+            raise TimeoutError(f"no file has landed at {path} within {seconds} seconds")
+        time.sleep(min(every, left))
+
+
 def ingest(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], reason_col: str,
            table_path: str, rejects_path: str, checkpoint: str) -> None:
     """Run ``transform`` over everything landed so far; accepted rows and rejects go to two tables."""

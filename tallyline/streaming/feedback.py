@@ -10,8 +10,9 @@ from ..plans.fraud.profile import card_profile_rows
 from ..plans.fraud.schemas import TRANSACTION_COLUMNS
 from ..plans.fraud.scores import parse_scores, read_score_lines
 from ..plans.fraud.scoring import read_geo, score_transactions_genuine
-from ..session import work_dir
+from ..session import published_dir, work_dir
 from .jobs import stream_ledger_sink
+from .swipes import exists, publish_profiles
 
 
 def whole_ledger(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -24,12 +25,18 @@ def read_ledger(spark: SparkSession, base: str) -> DataFrame:
     return whole_ledger(clean_transactions(read_staging(spark, base)), stream_ledger_sink(spark, base))
 
 
-def card_profile_feedback(spark: SparkSession, base: str) -> DataFrame:
-    """Publish card profiles over genuine swipes only, live ones included, for the next live run to read."""
+def card_profile_feedback(spark: SparkSession, base: str, profiles: str | None = None) -> DataFrame:
+    """Card profiles over genuine swipes only, live ones included.
+
+    One profile per card is published below ``profiles``, from which live runs take their spending limits. By default that is
+    ``published_dir(spark, "card_profiles")``.
+    """
     genuine = read_ledger(spark, base).where("status = 'GENUINE'")
     path = work_dir(spark, "card_profile_feedback")
     card_profile_rows(genuine, parse_scores(read_score_lines(spark, base))).write.parquet(path)
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    publish_profiles(rows, profiles or published_dir(spark, "card_profiles"))
+    return rows
 
 
 def publish_ledger(ledger: DataFrame, path: str) -> None:
@@ -37,7 +44,7 @@ def publish_ledger(ledger: DataFrame, path: str) -> None:
     key = F.concat_ws("~", F.col("card_id").cast("string"), F.date_format("transaction_dt", "yyyy-MM-dd HH:mm:ss"))
     keyed = ledger.select(key.alias("row_key"), "card_id", "transaction_dt", "member_id", "amount", "postcode", "pos_id",
                           "status")
-    keyed.repartitionByRange("row_key").sortWithinPartitions("row_key").write.parquet(path)
+    keyed.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(path)
 
 
 def find_card(ledger: DataFrame, card: int) -> DataFrame:
@@ -45,10 +52,14 @@ def find_card(ledger: DataFrame, card: int) -> DataFrame:
     return ledger.where(F.col("row_key").startswith(f"{card}~"))
 
 
-def ledger_by_card_prefix(spark: SparkSession, base: str, card: int | None = None) -> DataFrame:
-    """Publish the whole ledger by key and return it, or only the rows of ``card``."""
-    path = work_dir(spark, "ledger_by_card_prefix")
-    publish_ledger(read_ledger(spark, base), path)
+def ledger_by_card_prefix(spark: SparkSession, base: str, card: int | None = None, target: str | None = None) -> DataFrame:
+    """Publish the whole ledger by key and return it, or only the rows of ``card``.
+
+    If a ledger is already published in ``target``, it is read from there and not built again.
+    """
+    path = target or work_dir(spark, "ledger_by_card_prefix")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        publish_ledger(read_ledger(spark, base), path)
     ledger = spark.read.parquet(path)
     return ledger if card is None else find_card(ledger, card)
 

@@ -2,21 +2,28 @@
 
 import datetime as dt
 import decimal
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyline.functions.numbers import rounded_mean
 from tallyline.functions.text import concat_text, initcap_words, nth_position, number_to_text, text_after_nth
 from tallyline.operators.dedup import keep_first
 from tallyline.operators.joins import not_in
-from tallyline.operators.numbering import global_row_number
+from tallyline.operators.numbering import global_row_number, ranks_within
 from tallyline.operators.ordering import asc, desc
 from tallyline.operators.reshape import pivot_count, pivot_sum, unpivot_present
 from tallyline.operators.upsert import keyed_upsert
+from tallyline.plans.customers import typed_orders
 from tallyline.plans.fraud.load import clean_transactions
-from tallyline.plans.fraud.messages import decode
+from tallyline.plans.fraud.messages import decode, run_decode
 from tallyline.plans.fraud.profile import card_profile_rows
 from tallyline.plans.fraud.scores import parse_scores, rejected_lines
 from tallyline.plans.workforce.changes import business_hours_flags
+from tallyline.session import work_dir
+from tallyline.sources.files import read_csv, write_csv
+from tallyline.sources.landing import wait_for_files
 
 
 def _txns(spark, rows):
@@ -124,6 +131,77 @@ def test_text_helpers(spark):
     assert df.select(F.lpad(number_to_text(F.col("c")), 5, "0")).first()[0] == "000.3"
 
 
+def test_positions_from_any_start(spark):
+    df = spark.createDataFrame([("515.123.4567",), ("12345",), ("",), (None,), ("a..b",)], "p string")
+    starts = [(5, 1), (4, 2), (-1, 1), (-1, 2), (-6, 1), (0, 1), (13, 1), (-13, 1)]
+    got = df.select(*(nth_position(F.col("p"), ".", n, start) for start, n in starts)).collect()
+    assert tuple(got[0]) == (8, 8, 8, 4, 4, 0, 0, 0)
+    assert tuple(got[1]) == tuple(got[2]) == (0,) * 8 and tuple(got[3]) == (None,) * 8
+    text, sub = "abcabcabab", "ab"  # sub-texts of two letters, found from the end too
+    places = [n + 1 for n in range(len(text)) if text.startswith(sub, n)]
+    one = spark.createDataFrame([(text,)], "p string")
+    for start in range(-len(text), len(text) + 1):
+        limit = len(text) + start + 1
+        want = [p for p in places if p >= start] if start > 0 else [p for p in places[::-1] if p <= limit] if start else []
+        row = one.select(*(nth_position(F.col("p"), sub, n, start) for n in (1, 2))).first()
+        assert list(row) == [*want, 0, 0][:2], start
+
+
+def test_means_are_rounded_once(spark):
+    # The mean of 10,000 zeros and one 49.9999995... lies just below half a cent.
+    df = spark.createDataFrame([(decimal.Decimal("50.00"),)] + [(decimal.Decimal("0.00"),)] * 10_000, "salary decimal(8,2)")
+    assert df.agg(rounded_mean("salary")).first()[0] == decimal.Decimal("0.00")
+    assert df.limit(0).agg(rounded_mean("salary")).first()[0] is None
+
+
+def test_ranks_within_groups(spark):
+    rows = [(g, v, n) for n, (g, v) in enumerate(
+        [("a", 9), ("a", 9), ("a", 7), ("a", None), (None, 1), (None, 1), ("b", 5)] + [("c", n % 7) for n in range(200)])]
+    df = spark.createDataFrame(rows, "g string, v int, id long")
+    got = {r.id: (r.row_num, r.rnk, r.dense_rnk) for r in ranks_within(df, "g", desc("v", "first"), [asc("id")]).collect()}
+    high = {n: float("inf") if v is None else v for _, v, n in rows}
+    for g, _, n in rows:
+        before = [m for h, _, m in rows if h == g and high[m] > high[n]]
+        ties = sum(h == g and high[m] == high[n] and m < n for h, _, m in rows)
+        assert got[n] == (len(before) + ties + 1, len(before) + 1, len({high[m] for m in before}) + 1)
+
+
+def test_order_times_keep_their_fraction(spark):
+    times = ["2025-01-02 10:00:00.75", "2025-01-02 10:00:00", "2025-01-02 10:00:00.1234567", "2025-01-02 10:00:00.", "x.5"]
+    orders = spark.createDataFrame([(n, t, 1, "closed ") for n, t in enumerate(times)],
+                                   "order_id long, order_date string, order_customer_id long, order_status string")
+    at = dt.datetime(2025, 1, 2, 10)
+    assert [r.order_ts for r in typed_orders(orders).orderBy("order_id").collect()] == [
+        at.replace(microsecond=750_000), at, at.replace(microsecond=123_456), None, None]
+
+
+def test_csv_writes_nulls_as_nothing(spark):
+    df = spark.createDataFrame([(1, None, ""), (2, r"\N", None), (3, "a,b", '"')], "id long, a string, b string")
+    path = work_dir(spark, "csv")
+    write_csv(df, path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ['1,,""', r"2,\N,", '3,"a,b","\\""']
+    assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def test_messages_are_decoded_into_two_tables(spark):
+    # Made-up swipe messages, one of them broken.
+    values = ['{"card_id": 1, "amount": 2', '{"card_id": 1, "amount": 2, "transaction_dt": "2025-07-01 10:00:00"}']
+    msgs = spark.createDataFrame([(i, bytearray(v, "utf-8")) for i, v in enumerate(values)], "msg_id long, value binary")
+    paths = run_decode(msgs.withColumn("broker_ts", F.lit(None).cast("timestamp_ntz")), work_dir(spark, "decoded"))
+    reject = spark.read.parquet(paths["rejects"]).select("msg_id", "raw", "reason").collect()
+    assert [tuple(r) for r in reject] == [(0, values[0], "bad_json")]
+    assert [r.msg_id for r in spark.read.parquet(paths["accepted"]).collect()] == [1]
+
+
+def test_a_job_waits_for_its_file(spark, tmp_path):
+    with pytest.raises(TimeoutError):
+        wait_for_files(spark, str(tmp_path / "orders"), 0.2, 0.1)
+    landing = threading.Timer(0.5, lambda: (tmp_path / "orders").write_text("1"))
+    landing.start()
+    wait_for_files(spark, str(tmp_path / "orders"), 30, 0.1)
+    landing.join()
+
+
 def test_pivots_and_unpivot(spark):
     df = spark.createDataFrame([("a", "X", 1), ("a", "Y", None), ("b", "X", 2)], "g string, k string, v int")
     counts = {r.g: (r.x, r.z) for r in pivot_count(df, ["g"], "k", ["X", "Z"], ["x", "z"]).collect()}
