@@ -40,7 +40,7 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Judge a batch of documents (doc_id, text) and add its new texts to the index.
 
         Texts are equal if they agree once white space is deleted; null and empty texts are equal.
@@ -48,22 +48,26 @@ class DigestIndex:
         smallest id (null last); of repeated rows, one. If the index already knows a text, none of
         the batch stays.
 
+        Name the ``batch`` if the job may have to run again: digests that an earlier run of the same batch added are then its own,
+        so the second run gives the verdicts of the first.
+
         Returns a row per document: key, doc_id, keep_id (the document that stands for the text),
         group_size (documents of the batch with the text), kept and text_sha256.
         """
         digested = saved(
-            docs.select("doc_id", row_key().alias("key"), F.sha2(without_blanks(F.col("text")), 256).alias("digest"),
+            docs.select("doc_id", row_key(docs).alias("key"), F.sha2(without_blanks(F.col("text")), 256).alias("digest"),
                         F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
                         F.monotonically_increasing_id().alias("row")), "digests")
         first = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"),
                                "doc_id", "row")).alias("first")
         groups = digested.groupBy("digest").agg(first, F.count("*").alias("group_size"))
-        batch = uuid.uuid4().hex
+        batch = batch or uuid.uuid4().hex
         fresh = (groups.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
                  .select("digest", F.col("first.doc_id").alias("keep_id"), F.lit(batch).alias("batch")))
         (fresh.repartition(self.buckets, "digest").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
-        known = groups.join(self.rows(), "digest")
+        # Read from files, so that Spark can split the rows of a very common text over several tasks.
+        known = saved(groups.join(self.rows(), "digest"), "known-digests")
         return digested.join(known, "digest").select(
             "key", "doc_id", "keep_id", "group_size",
             ((F.col("batch") == batch) & (F.col("row") == F.col("first.row"))).alias("kept"),

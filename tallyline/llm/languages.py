@@ -109,8 +109,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, margin: float = MARGIN) -> DataFrame:
-    """The documents with a language that can be told by more than the margin, all columns unchanged."""
+    """The documents with a language that can be told by more than the margin, all columns unchanged.
+
+    Languages are learned from the documents' own labels. If none has a label, no language can be told from another, and all
+    documents stay.
+    """
     ship_package(docs.sparkSession)
     dictionaries = learn_dictionaries(docs.select("text", "lang"))
+    if not dictionaries:
+        return docs
     judged = docs.select(F.struct("*").alias("row"), language(F.col("text"), dictionaries, margin).alias("found"))
     return judged.where(~F.col("found.rejected")).select("row.*")

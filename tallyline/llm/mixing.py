@@ -18,8 +18,8 @@ from tallyline.llm.rows import WORD, read_documents, row_key, rows_of, saved
 
 #: Parts into which a source's queue is cut, so that running totals of a large source spread over many tasks.
 QUEUE_PARTS = 4096
-#: Slices of virtual time per round of the queues; only the slice in which the budget ends is sorted by single documents.
-TIME_SLICES = 4096
+#: Slices into which virtual time is cut to find where the budget ends. That slice is cut again until it holds few turns.
+TIME_SLICES, SORTED_TURNS = 4096, 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_rounds: int) -> DataFrame:
@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_roun
     are never taken. The order within a source depends on ids and texts alone, so reruns agree.
     """
     sized = saved(docs.select(
-        "doc_id", "source", row_key().alias("key"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"),
+        "doc_id", "source", row_key(docs).alias("key"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "sizes")
     part = F.pmod("place", F.lit(QUEUE_PARTS))
     queued = sized.withColumn("part", part)
@@ -92,26 +92,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_roun
 def last_served(queued: DataFrame, most_rounds: int, budget: int | None) -> Column:
     """The last place in the common order of service (finish time, place, round) that fits the budget.
 
-    Slices of virtual time are added up first. A sort of single documents is needed only in the
-    slice in which the budget runs out.
+    Slices of virtual time are added up first, and the one in which the budget runs out is cut again. Only the few turns of the last
+    slice are sorted one by one, so no task sorts a part of the corpus that grows with it.
     """
     if budget is None:
         budget = queued.agg(F.sum("size")).first()[0] or 0
     turns = (queued.select("place", "size", "source_size", "sent", "target",
                            F.explode(F.sequence(F.lit(0), F.lit(most_rounds - 1))).alias("round"))
-             .select("size", F.struct(finish(F.col("round")).alias("finish"), "place", "round").alias("turn"))
-             .withColumn("slice", F.floor(F.col("turn.finish") * TIME_SLICES)))
-    running = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spent = turns.groupBy("slice").agg(F.sum("size").alias("words")).withColumn("spent", F.sum("words").over(running))
-    over = spent.where(F.col("spent") > budget).orderBy("slice").first()
-    if over is None:
+             .select("size", F.struct(finish(F.col("round")).alias("finish"), "place", "round").alias("turn")))
+    total, last = turns.agg(F.sum("size"), F.max("turn.finish")).first()
+    if total is None or total <= budget:
         return F.struct(F.lit(float("inf")), F.lit(0).cast("long"), F.lit(0))
-    room = budget - (over["spent"] - over["words"])
+    start, width, before = 0.0, last / TIME_SLICES, None
+    while True:
+        # A finish time lies in the same slice whenever it is asked, so rounding loses no turn.
+        place = F.floor((F.col("turn.finish") - start) / width)
+        slices = turns.groupBy(place.alias("slice")).agg(F.sum("size").alias("words"), F.count("*").alias("turns"),
+                                                         F.max("turn").alias("last")).orderBy("slice").collect()
+        for part in slices:
+            if part["words"] > budget:
+                break
+            budget, before = budget - part["words"], part["last"]
+        turns = turns.where(place == part["slice"])
+        if part["turns"] <= SORTED_TURNS or len(slices) == 1:
+            break
+        start, width = start + part["slice"] * width, width / TIME_SLICES
     order = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fits = (turns.where(F.col("slice") == over["slice"]).withColumn("spent", F.sum("size").over(order))
-            .where(F.col("spent") <= room).agg(F.max("turn")).first()[0])
-    if fits is None:
-        return F.struct(F.lit(over["slice"] / TIME_SLICES), F.lit(-2**63), F.lit(-1))
+    fits = turns.withColumn("spent", F.sum("size").over(order)).where(F.col("spent") <= budget).agg(F.max("turn")).first()[0]
+    fits = fits or before
+    if fits is None:  # not even the first turn fits
+        return F.struct(F.lit(-1.0), F.lit(0).cast("long"), F.lit(0))
     return F.struct(F.lit(fits["finish"]), F.lit(fits["place"]), F.lit(fits["round"]))
 
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tallyline.llm.rows import read_documents
 from tallyline.session import ship_package
 
-#: Rows on which rules are timed. Only the order of rules depends on them.
-SAMPLE_ROWS = 400
+#: Rows on which rules are timed, and the length of text up to which they are used. Only the order of rules depends on them.
+SAMPLE_ROWS, SAMPLE_CHARS = 400, 50_000
+#: Counts of a text that are part of the result.
+COUNTS = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -93,22 +95,22 @@ PROSE_RULES = (
 
 
 def measure(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int) -> dict[str, tuple[float, float]]:
-    """Seconds and rejections of each rule on the first rows of ``docs``, each rule judging texts afresh."""
+    """Seconds and rejections of each rule on texts that pass the base rules, out of a few of ``docs``.
 
-    def timed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seconds, rejected = [0.0] * len(rules), [0] * len(rules)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for n, rule in enumerate(rules):
-                    began = perf_counter()
-                    rejected[n] += bool(rule.rejects(Text(text)))
-                    seconds[n] += perf_counter() - began
-        yield pa.RecordBatch.from_pydict({"rule": [r.name for r in rules], "seconds": seconds,
-                                          "rejected": pa.array(rejected, pa.int64())})
-
-    found = (docs.select("text").limit(sample_rows).mapInArrow(timed, "rule string, seconds double, rejected long")
-             .groupBy("rule").agg(F.sum("seconds"), F.sum("rejected")).collect())
-    return {name: (seconds, rejected) for name, seconds, rejected in found}
+    ``take`` reads as few files as hold enough rows. Counts that the output needs anyway are worked out before the clock starts, so a
+    rule's cost is what it adds to the cascade.
+    """
+    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("text").take(sample_rows)
+    texts = [text for text in (Text(row["text"]) for row in sample) if not any(rule.rejects(text) for rule in BASE_RULES)]
+    found = {}
+    for text in texts:
+        for name in COUNTS:
+            getattr(text, name)
+    for rule in rules:
+        began = perf_counter()
+        rejected = sum(bool(rule.rejects(text)) for text in texts)
+        found[rule.name] = perf_counter() - began, rejected
+    return found
 
 
 def cascade(rules: tuple[Rule, ...], measured: dict[str, tuple[float, float]]) -> list[Rule]:
@@ -130,7 +132,6 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = PROSE_RULES, sample
     """
     ship_package(docs.sparkSession)
     ordered = cascade(rules, measure(docs, rules, sample_rows))
-    counts = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,15 +139,15 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = PROSE_RULES, sample
             for text in map(Text, batch.column("text").to_pylist()):
                 failed = any(rule.rejects(text) for rule in BASE_RULES)
                 kept = not failed and not any(rule.rejects(text) for rule in ordered)
-                rows.append((len(text.words), *(getattr(text, c) for c in counts), failed, kept))
+                rows.append((len(text.words), *(getattr(text, c) for c in COUNTS), failed, kept))
             columns = list(zip(*rows)) or [()] * 7
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:5]),
-                 *(pa.array(c, pa.bool_()) for c in columns[5:])], ["doc_id", "n_words", *counts, "base_failed", "kept"])
+                 *(pa.array(c, pa.bool_()) for c in columns[5:])], ["doc_id", "n_words", *COUNTS, "base_failed", "kept"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        judged, f"doc_id {id_type}, n_words long, {', '.join(f'{c} long' for c in counts)}, base_failed boolean, kept boolean")
+        judged, f"doc_id {id_type}, n_words long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, kept boolean")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

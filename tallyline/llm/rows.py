@@ -26,10 +26,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key() -> Column:
-    """Identifies a document by its id and a digest of its text; only repeated rows share a key."""
-    return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
-                       F.hex(F.xxhash64("text")), F.length("text"))
+def row_key(docs: DataFrame) -> Column:
+    """Identifies a row of ``docs`` by its id and digests of its text and of its other columns; only repeated rows share a key.
+
+    Maps have no digest in Spark; rows that differ only in them count as repeated.
+    """
+    others = [F.col(f"`{f.name}`") for f in docs.schema if f.name not in ("doc_id", "text") and "map<" not in f.dataType.simpleString()]
+    return F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.hex(F.xxhash64("text")), F.length("text"),
+                       *[F.hex(F.xxhash64(*others))] * bool(others))
 
 
 def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -38,6 +42,6 @@ def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Repeated rows count as one here: their copies are already added up under their common key. The
     row travels as one struct, so columns of ``docs`` can have any name.
     """
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key"))
     once = keyed.join(chosen, "key").dropDuplicates(["key"])
     return once.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

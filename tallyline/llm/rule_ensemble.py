@@ -44,7 +44,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
         "digits": share(F.length(text) - left_without(r"\p{N}+"), chars),
         "sentence_ends": share(F.regexp_count(text, F.lit(r"[.!?](\s|$)")), words),
         "repeated_lines": share(F.size(lines) - F.size(F.array_distinct(lines)), F.size(lines)),
-        "different_words": share(F.size(F.array_distinct(F.split(text, r"[\x20\x09-\x0D]+"))), words),
+        "different_words": share(F.size(F.array_distinct(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""))), words),
     }
 
 

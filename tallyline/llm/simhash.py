@@ -25,6 +25,8 @@ from tallyline.session import ship_package
 SEED = 42
 #: Most fingerprints in a tile: two tiles and the matrix of their distances fit a few megabytes.
 TILE_ROWS = 512
+#: Tiles of the same population counts that a task compares others with at once.
+TILE_GROUP = 16
 #: For each byte value, its bits, least significant first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -51,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", row_key().alias("key"), F.pandas_udf(hashed, "long")("text").alias("fingerprint"))
+    return docs.select("doc_id", row_key(docs).alias("key"), F.pandas_udf(hashed, "long")("text").alias("fingerprint"))
 
 
 def tile_counts(fp: Column) -> Column:
@@ -96,7 +98,11 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     steps = F.explode(F.array(*map(F.lit, neighbour_steps(radius))))
     left = (tiles.select("counts", F.col("part").alias("left_part"), F.col("prints").alias("left_prints"), steps.alias("step"))
             .select((F.col("counts") + F.col("step")).alias("counts"), "left_part", "left_prints", "step"))
-    pairs = (left.join(tiles, "counts").where("step > 0 or left_part <= part")
+    # Where very many fingerprints have the same counts, their tiles are met in groups, each in a task of its own.
+    groups = saved(tiles.groupBy("counts").agg(F.floor(F.max("part") / TILE_GROUP).alias("last_group")), "tile-groups")
+    grouped = left.join(groups, "counts").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), "last_group")))
+    right = tiles.withColumn("group", F.floor(F.col("part") / TILE_GROUP))
+    pairs = (grouped.join(right, ["counts", "group"]).where("step > 0 or left_part <= part")
              .select("left_prints", F.col("prints").alias("right_prints")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,18 +36,19 @@ GROUP_STRETCHES = 4_000
 SORTED_SUFFIXES = 40_000
 #: Number of windows that stands for all windows of a text.
 WHOLE_TEXT = 2**30
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Odd factors of two independent hashes.
+FACTOR, OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def phrase_hashes(words: np.ndarray, length: int, factor: np.uint64 = FACTOR) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` words."""
     total = np.zeros(len(words) - length + 1, np.uint64)
     for n in range(length):
-        total = (total ^ words[n:n + len(total)]) * FACTOR
+        total = (total ^ words[n:n + len(total)]) * factor
         total ^= total >> np.uint64(29)
     return total
 
@@ -63,9 +64,9 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def find_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """All stretches of windows with a common anchor: doc, digest, anchor, start, windows, again.
+    """All stretches of windows with a common anchor: doc, digest, anchor, start, windows, again, check.
 
-    ``again``: the text has another stretch with this anchor.
+    ``again``: the text has another stretch with this anchor. ``check`` is a second digest of the text, given with its first stretch.
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,29 +81,33 @@ def find_anchors(texts: DataFrame, window: int) -> DataFrame:
                 [*(pa.array(np.repeat(batch.column(c).to_numpy(), sizes)) for c in ("doc", "digest")),
                  pa.array(np.concatenate([p[0] for p in parts])),
                  *(pa.array(np.concatenate([p[n] for p in parts]).astype(np.int32)) for n in (1, 2)),
-                 pa.array(np.concatenate(again))],
-                ["doc", "digest", "anchor", "start", "windows", "again"])
+                 pa.array(np.concatenate(again)),
+                 pa.array([c if n == 0 else None for size, c in zip(sizes, batch.column("check").to_pylist()) for n in range(size)],
+                          pa.int64())],
+                ["doc", "digest", "anchor", "start", "windows", "again", "check"])
 
-    return texts.mapInArrow(found, "doc long, digest long, anchor long, start int, windows int, again boolean")
+    return texts.mapInArrow(found, "doc long, digest long, anchor long, start int, windows int, again boolean, check long")
 
 
 def cut_suffixes(located: DataFrame, window: int) -> DataFrame:
     """The suffixes of each text at its repeated anchors: prefix, whole, doc, digest, start, windows, words.
 
     A row is a stretch of windows with the hashes of its words; for large groups (``whole``), it is a single
-    window without them.
+    window, with a second hash of it instead.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, digest, text, stretches in zip(*(batch.column(c) for c in ("doc", "digest", "text", "stretches"))):
                 words, rows = word_hashes(text.as_py().encode().split()), []
-                wholes = None
+                wholes = checks = None
                 for s in stretches.as_py():
                     start, end = s["start"], s["start"] + s["windows"]
                     if s["large"]:
-                        wholes = phrase_hashes(words, window).view(np.int64) if wholes is None else wholes
-                        rows += [(int(wholes[n]), True, n, 1, b"") for n in range(start, end)]
+                        if wholes is None:
+                            wholes = phrase_hashes(words, window).view(np.int64)
+                            checks = phrase_hashes(words, window, OTHER_FACTOR)
+                        rows += [(int(wholes[n]), True, n, 1, checks[n].tobytes()) for n in range(start, end)]
                     else:
                         rows.append((s["anchor"], False, start, end - start, words[start:end + window - 1].tobytes()))
                 prefix, whole, start, count, spans = zip(*rows)
@@ -144,12 +149,17 @@ def read_subtrees(suffixes: DataFrame, window: int) -> DataFrame:
             + [pa.array((rows["start"].to_numpy()[owner[first]] + place[first]).astype(np.int32)),
                pa.array(np.diff(new, append=len(hit)).astype(np.int32))], names)
 
-    def judged(rows: pa.Table, before: int | None, after: int | None) -> pa.RecordBatch:
-        """``before`` and ``after``: prefixes of whole windows that stand next to these rows."""
+    def windows(rows: pa.Table) -> np.ndarray:
+        """Whole windows as pairs of hashes."""
+        return np.column_stack([rows["prefix"].to_numpy().view(np.uint64), np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64)])
+
+    def judged(rows: pa.Table, before: np.ndarray | None, after: np.ndarray | None) -> pa.RecordBatch:
+        """``before`` and ``after``: whole windows that stand next to these rows."""
         prefix = rows["prefix"].to_numpy()
         if rows["whole"][0].as_py():
-            alike = np.diff(prefix) == 0
-            ends = [before is not None and before == prefix[0]], [after is not None and after == prefix[-1]]
+            pairs = windows(rows)
+            alike = (pairs[1:] == pairs[:-1]).all(axis=1)
+            ends = [before is not None and (before == pairs[0]).all()], [after is not None and (after == pairs[-1]).all()]
             return runs(rows, np.concatenate([ends[0], alike]) | np.concatenate([alike, ends[1]]))
         return runs(rows, repeated_suffixes(prefix, rows["words"].to_pylist(), rows["windows"].to_numpy(), window))
 
@@ -168,14 +178,15 @@ def read_subtrees(suffixes: DataFrame, window: int) -> DataFrame:
                 # the last group, or with whole windows the last row, waits for what may follow
                 ready = len(prefix) - 1 if whole else int(np.searchsorted(prefix, prefix[-1]))
                 if ready:
-                    yield judged(rows.slice(0, ready), before, int(prefix[ready]))
-                    before = int(prefix[ready - 1])
+                    after = windows(rows.slice(ready, 1))[0] if whole else None
+                    yield judged(rows.slice(0, ready), before, after)
+                    before = windows(rows.slice(ready - 1, 1))[0] if whole else None
                     held = rows.slice(ready).combine_chunks().to_batches()
                     size = int(rows.slice(ready)["windows"].to_numpy().sum())
         if held:
             yield judged(pa.Table.from_batches(held), before, None)
 
-    return (suffixes.repartition("prefix").sortWithinPartitions("whole", "prefix")
+    return (suffixes.repartition("prefix").sortWithinPartitions("whole", "prefix", F.when(F.col("whole"), F.col("words")))
             .mapInArrow(read, "doc long, digest long, start int, windows int"))
 
 
@@ -208,10 +219,11 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc"),
                         F.xxhash64("text").alias("digest"), "text")
-    stretches = saved(find_anchors(texts.select("doc", "digest", "text"), window), "anchors")
+    checked = texts.select("doc", "digest", "text", F.xxhash64(F.lit(1), "text").alias("check"))
+    stretches = saved(find_anchors(checked, window), "anchors")
     # Of equal texts one stands for all in the trees. In the others, and in it, every window repeats.
-    firsts = stretches.where("start = 0").select("doc", "digest")
-    equal = firsts.groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
+    firsts = stretches.where("start = 0").select("doc", "digest", "check")
+    equal = firsts.groupBy("digest", "check").agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
     common = (stretches.groupBy("anchor")
               .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("again").alias("again"),
                    F.count("*").alias("n"))
@@ -221,7 +233,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
               .join(equal.select("doc", "digest"), ["doc", "digest"]))
     # With all columns of texts, unused ones too, the shuffle of texts serves this join and the last one.
     located = texts.join(wanted, ["doc", "digest"]).select("doc_id", "doc", "digest", "text", "stretches")
-    copied = (firsts.join(equal.where("n > 1").select("digest"), "digest")
+    copied = (firsts.join(equal.where("n > 1").select("digest", "check"), ["digest", "check"])
               .select("doc", "digest", F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("windows")))
     runs = (read_subtrees(cut_suffixes(located, window), window).union(copied).groupBy("doc", "digest")
             .agg(F.collect_set(F.struct("start", "windows")).alias("runs")))

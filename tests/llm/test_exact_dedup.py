@@ -41,6 +41,15 @@ def test_later_batches_lose_texts_that_the_index_knows(spark):
     assert second.rows().count() == 3
 
 
+def test_a_batch_that_runs_again_keeps_its_texts(spark):
+    docs = table(spark, odd_documents())
+    index = exact_dedup.new_index(spark)
+    first = sorted(map(repr, index.add(docs, "monday").collect()))
+    digests = index.rows().count()
+    assert sorted(map(repr, index.add(docs, "monday").collect())) == first and index.rows().count() == digests
+    assert not any(r.kept for r in index.add(docs, "tuesday").collect())
+
+
 def test_whole_rows_stay_once_per_text(spark):
     rows = odd_documents()
     docs = clashing(table(spark, rows))

@@ -68,3 +68,8 @@ def test_common_openings_do_not_fill_dictionaries(spark):
     rows = [(n, opening + speech(rng, lang := rng.choice("ab") * 2, 300), lang, None) for n in range(100)]
     judge = languages.Classifier(languages.learn_dictionaries(table(spark, rows)))
     assert all(judge.classify(speech(rng, lang, 60), 0.0)[0] == lang for lang in ["aa", "bb"] * 20)
+
+
+def test_without_labels_no_document_is_dropped(spark):
+    rows = [(r[0], r[1], None, r[3]) for r in odd_documents()]
+    assert languages.drop_undetermined(table(spark, rows)).count() == len(rows)

@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import pytest
 from odd_rows import clashing, odd_documents, prose, table
 
@@ -21,8 +24,6 @@ def targets(sizes, weights, most):
 
 
 def test_targets_and_words_taken(spark):
-    import random
-
     rng = random.Random(5)
     rows = [(n, prose(rng, rng.randint(1, 40)), None, source) for n, source in enumerate(
         ["b"] * 700 + ["a"] * 20 + ["é"] * 300 + [None] * 90 + ["z"] * 5 + ["Z"] * 200)]
@@ -52,3 +53,38 @@ def test_a_table_without_words_gives_an_empty_mix(spark):
     for rows in ([], [(1, None, None, None), (2, " ", None, "a")]):
         assert mixing.mixed_documents(table(spark, rows)).count() == 0
         assert mixing.mix_sources(table(spark, rows)).count() == len(rows)
+
+
+def test_rows_that_differ_only_in_their_source_are_told_apart(spark):
+    text = "one and the same text"
+    docs = table(spark, [(1, text, None, source) for source in "xy" for _ in range(10)])
+    mixed = Counter(r.source for r in mixing.mixed_documents(docs).collect())
+    assert mixed.total() == 20 and abs(mixed["x"] - 20 * 5 / 7) <= 1  # weights 5 and 2
+
+
+@pytest.mark.parametrize("slices, turns", [(4096, 100_000), (3, 1), (7, 5)])
+def test_the_mix_is_what_a_sorted_queue_serves(spark, monkeypatch, slices, turns):
+    """However finely virtual time is cut, the documents taken are the first ones in order of finish time."""
+    monkeypatch.setattr(mixing, "TIME_SLICES", slices)
+    monkeypatch.setattr(mixing, "SORTED_TURNS", turns)
+    rng = random.Random(6)
+    docs = table(spark, [(n, prose(rng, rng.randint(1, 30)), None, rng.choice("aab")) for n in range(150)])
+    for budget in (0, 1, 500, None):
+        got = mixing.mix_sources(docs, budget=budget).collect()
+        queues = {}
+        for r in spark.createDataFrame(got).join(docs.select("doc_id", "text"), "doc_id").selectExpr(
+                "*", "xxhash64(0, doc_id, text) AS place").collect():
+            queues.setdefault(r.source_size, []).append(r)
+        turns_ = []
+        for size, rows in queues.items():
+            sent = 0
+            for r in sorted(rows, key=lambda r: (r.place % 4096, r.place)):
+                sent += r.size
+                turns_ += [((size * k + sent) / r.target, r.place, k, r.doc_id, r.size) for k in range(3)]
+        left, want = sum(r.size for r in got) if budget is None else budget, Counter()
+        for *_, doc_id, size in sorted(turns_):
+            left -= size
+            if left < 0:
+                break
+            want[doc_id] += 1
+        assert {r.doc_id: r.copies for r in got if r.copies} == want, budget

@@ -81,3 +81,12 @@ def test_tree_paths_become_rules():
     low, high = c("a", False, 0.5), c("a", True, 0.5)
     assert rule_ensemble.tree_rules(tree, ["a", "b"]) == {
         (low,), (high,), (low, c("b", False, 2.0)), (low, c("b", True, 2.0))}
+
+
+def test_rules_are_timed_on_texts_that_reach_them(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 80) if n % 2 else "too short", None, None) for n in range(40)]
+    rows += [(99, " ".join(w + "$$$" for w in prose(rng, 80).split()), None, None)]
+    measured = quality_rules.measure(table(spark, rows), quality_rules.PROSE_RULES, 100)
+    assert measured["symbols"][1] == 1 and measured["word_length"][1] == 0
+    assert all(seconds > 0 for seconds, _ in measured.values())

@@ -57,6 +57,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_links_between_crowded_tiles(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 8)
+    monkeypatch.setattr(simhash, "TILE_GROUP", 2)
     rng = random.Random(4)
     prints = {rng.getrandbits(6) << 40 | rng.getrandbits(7) for _ in range(300)} | {rng.getrandbits(63) for _ in range(50)}
     prints = sorted(prints)
