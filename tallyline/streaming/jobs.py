@@ -13,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.dedup import keep_first
 from ..operators.ordering import desc
+from ..operators.sequence import last_before
+from ..plans.fraud.backtest import with_travel
+from ..plans.fraud.members import card_details, read_members
 from ..plans.fraud.messages import ACCEPTED_COLUMNS, decode
 from ..plans.fraud.profile import LOOKUP_COLUMNS, card_lookup
 from ..plans.fraud.schemas import MESSAGES
@@ -87,6 +90,39 @@ def stream_late_events_report(spark: SparkSession, base: str) -> DataFrame:
     return days.withColumn("late_share", F.col("late_swipes") / F.col("swipes"))
 
 
+#: Numbers of messages that are looked through together for a card's last genuine swipe.
+MESSAGE_BUCKET = 2**20
+
+
+def declined_swipes(scored: DataFrame, lookup: DataFrame, geo: DataFrame, details: DataFrame) -> DataFrame:
+    """Why each declined swipe of the ledger was declined, from where the card came, and who holds it.
+
+    The place that a swipe was compared with is that of the card's latest on-time genuine swipe to arrive before it, or else the lookup's.
+    """
+    known = lookup.select("card_id", "score", "ucl", F.when(F.col("last_txn_time").isNotNull(), F.struct(
+        F.col("last_txn_time").alias("time"), F.col("last_txn_zip").alias("postcode"))).alias("_first"))
+    moves = (F.col("status") == "GENUINE") & ~F.col("is_late")
+    placed = last_before(scored, "card_id", ["msg_id"], F.struct(F.col("transaction_dt").alias("time"), "postcode"), moves,
+                         F.floor(F.col("msg_id") / MESSAGE_BUCKET), "_before")
+    # The newest message of a key counts, declined or not.
+    newest = keep_first(placed, ["card_id", "transaction_dt"], [desc("msg_id")]).where("status = 'FRAUD'")
+    last = F.coalesce("_before", "_first")
+    compared = newest.join(known, "card_id", "left").withColumns({"last_txn_time": last["time"], "last_txn_zip": last["postcode"]})
+    reasons = F.array_compact(F.array(*(F.when(F.col(f"{rule}_rule"), F.lit(rule)) for rule in ("score", "amount", "speed"))))
+    holders = details.select("card_id", F.col("member_id").alias("holder_id"), "country", "city")
+    return with_travel(compared, geo).join(holders, "card_id", "left").select(
+        "card_id", "transaction_dt", "msg_id", "amount", "postcode", F.array_join(reasons, ",").alias("reasons"), "score", "ucl",
+        F.col("last_txn_time").alias("last_time"), F.col("last_txn_zip").alias("last_postcode"), "distance_km", "hours", "holder_id",
+        "country", "city")
+
+
+def explain_declined_swipes(spark: SparkSession, base: str) -> DataFrame:
+    """Score the landed messages and explain every verdict of fraud, for support staff."""
+    out = _scored_run(spark, base, "explain_declined_swipes")
+    return declined_swipes(swipes.ledger_rows(spark, out), swipes.first_lookup(spark, out), read_geo(spark, base),
+                           card_details(read_members(spark, base)))
+
+
 def fraud_stream_job(spark: SparkSession, base: str, profiles: str | None = None) -> DataFrame:
     """The whole live job over all landed messages.
 

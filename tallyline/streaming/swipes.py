@@ -201,6 +201,11 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].lstrip("-").isdigit())
 
 
+def first_lookup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lookup from which the first run started."""
+    return spark.read.schema(LOOKUP).parquet(f"{out_dir}/lookup/whole/v=-1")
+
+
 def lookup_updates(scored: DataFrame) -> DataFrame:
     """Per card in a batch: the newest on-time genuine swipe, and the member of its first one."""
     genuine = scored.where((F.col("status") == "GENUINE") & ~F.col("is_late"))
