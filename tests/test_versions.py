@@ -17,7 +17,10 @@ from tallyline.session import work_dir
 def plain_differences(old, new):
     """(key, old row, new row) after cancelling equal rows and pairing the rest in order."""
     gone, come = Counter(old) - Counter(new), Counter(new) - Counter(old)
-    order = lambda r: [(v is None, v or 0) for v in r]
+
+    def order(row):
+        return [(v is None, v or 0) for v in row]
+
     found = []
     for key in {r[0] for r in [*gone, *come]}:
         a, b = (sorted((r for r in side.elements() if r[0] == key), key=order) for side in (gone, come))
