@@ -32,6 +32,8 @@ from tallyline.session import ship_package
 PHRASE = 6
 #: Stretches of words that a group can have before its prefixes grow to whole windows.
 GROUP_STRETCHES = 4_000
+#: At most so many anchors can each hold one part in so many of all stretches. They are broadcast to their stretches.
+HOT_ANCHORS = 1_000
 #: Suffixes sorted at once; with 35 words each these are some 10 MB.
 SORTED_SUFFIXES = 40_000
 #: Number of windows that stands for all windows of a text.
@@ -224,11 +226,16 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     # Of equal texts one stands for all in the trees. In the others, and in it, every window repeats.
     firsts = stretches.where("start = 0").select("doc", "digest", "check")
     equal = firsts.groupBy("digest", "check").agg(F.min("doc").alias("doc"), F.count("*").alias("n"))
-    common = (stretches.groupBy("anchor")
+    common = saved(stretches.groupBy("anchor")
               .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("again").alias("again"),
                    F.count("*").alias("n"))
-              .where("low <> high or again").select("anchor", (F.col("n") > GROUP_STRETCHES).alias("large")))
-    wanted = (stretches.join(common, "anchor").groupBy("doc", "digest")
+              .where("low <> high or again")
+              .select("anchor", (F.col("n") > GROUP_STRETCHES).alias("large"),
+                      (F.col("n") * HOT_ANCHORS > stretches.count()).alias("hot")), "common-anchors")
+    hot, rest = F.broadcast(common.where("hot").drop("hot")), common.where("not hot").drop("hot")
+    shared = stretches.join(hot, "anchor").unionByName(
+        stretches.join(hot.select("anchor"), "anchor", "left_anti").join(rest, "anchor"))
+    wanted = (shared.groupBy("doc", "digest")
               .agg(F.collect_set(F.struct("anchor", "start", "windows", "large")).alias("stretches"))
               .join(equal.select("doc", "digest"), ["doc", "digest"]))
     # With all columns of texts, unused ones too, the shuffle of texts serves this join and the last one.
