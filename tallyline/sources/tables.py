@@ -1,9 +1,11 @@
-"""Catalog tables: bucketed writes, copies, truncation and drops."""
+"""Catalog tables (bucketed writes, copies, truncation and drops) and intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ..session import work_dir
+
 
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str,
                    files_per_bucket: int = 8, reads_itself: bool = False) -> None:
@@ -27,3 +29,13 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str,
 
 def write_table(df: DataFrame, name: str, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("path", path).saveAsTable(name)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a narrow intermediate table once to the shared work folder and read it from there.
+
+    Later steps start from these files, also after the loss of an executor.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
