@@ -12,8 +12,9 @@ from tallyline.llm.exact_dedup import drop_exact_copies
 from tallyline.llm.languages import drop_undetermined
 from tallyline.llm.mixing import mixed_documents
 from tallyline.llm.packing import packed_sequences
-from tallyline.llm.rows import read_documents, saved
+from tallyline.llm.rows import read_documents
 from tallyline.llm.simhash import drop_near_copies
+from tallyline.sources.tables import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -145,24 +146,24 @@ def run_decode(messages: DataFrame, out_dir: str, checkpoint: str) -> None:
     start_decode(messages, out_dir, checkpoint).awaitTermination()
 
 
-def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The row of lowest msg_id for each digest of one partition of a micro-batch."""
+def first_copies(batches: Iterator[pa.RecordBatch], order: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """The first row in ``order`` for each digest of one partition of a micro-batch."""
     if rows := [batch for batch in batches if len(batch)]:
-        table = pa.Table.from_batches(rows).sort_by("msg_id")
+        table = pa.Table.from_batches(rows).sort_by([(name, "ascending") for name in order])
         first = ~table["_digest"].to_pandas().duplicated()
         yield from table.filter(pa.array(first)).to_batches()
 
 
-def decoded_stream(messages: DataFrame) -> DataFrame:
+def decoded_stream(messages: DataFrame, order: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Accepted swipes with redeliveries (identical value bytes) dropped, first arrival kept.
 
-    Copies within a micro-batch can come from several files, so the one of lowest msg_id is
+    Copies within a micro-batch can come from several files, so the first in ``order`` is
     chosen first; then copies of messages from earlier micro-batches go. Deduplication state holds one
     digest per distinct message, which sessions of ``build_session`` keep on disk.
     """
     ship_package(messages.sparkSession)
     digested = messages.select("msg_id", "broker_ts", "value", F.sha2("value", 256).alias("_digest"))
-    first = digested.repartition("_digest").mapInArrow(first_copies, digested.schema)
+    first = digested.repartition("_digest").mapInArrow(partial(first_copies, order=order), digested.schema)
     # Copies decode alike, so only the first of each is decoded.
     accepted = decode(first).where(F.col("reason").isNull()).withColumn("_digest", F.sha2("value", 256))
     return accepted.drop("value", "raw", "reason").dropDuplicates(["_digest"]).drop("_digest")
@@ -180,7 +181,7 @@ def lookup_state(spark: SparkSession, out_dir: str, before: int | None = None) -
     ``whole/v=<n>`` holds every card as of the start of batch n, ``changes/v=<n>`` the cards that batch n changed.
     A batch never reads its own folders, so a replay writes the same rows.
     """
-    whole, changes = ([v for v in _versions(spark, f"{out_dir}/lookup/{kind}") if before is None or v < before]
+    whole, changes = ([v for v in written_versions(spark, f"{out_dir}/lookup/{kind}") if before is None or v < before]
                       for kind in ("whole", "changes"))
     rows = spark.read.schema(LOOKUP).parquet(f"{out_dir}/lookup/whole/v={whole[-1]}")
     later = [f"{out_dir}/lookup/changes/v={v}" for v in changes if v >= whole[-1]]
@@ -192,7 +193,7 @@ def lookup_state(spark: SparkSession, out_dir: str, before: int | None = None) -
     return keep_first(both, ["card_id"], [desc("v")]).drop("v")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def written_versions(spark: SparkSession, path: str) -> list[int]:
     """The numbers n of the folders ``v=<n>`` below ``path``, in order."""
     place, files = _folder(spark, path)
     if not files.exists(place):
@@ -234,13 +235,13 @@ def apply_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 def publish_profiles(profiles: DataFrame, path: str) -> None:
     """Publish one profile per card as the newest version below ``path``, for scoring runs to take up."""
     spark = profiles.sparkSession
-    version = max([-1, *_versions(spark, path)]) + 1
+    version = max([-1, *written_versions(spark, path)]) + 1
     one_per_card(profiles).write.parquet(f"{path}/v={version}")
 
 
 def _newest_profiles(spark: SparkSession, path: str) -> int:
     """The newest version below ``path`` that is written whole."""
-    return next(v for v in reversed(_versions(spark, path)) if exists(spark, f"{path}/v={v}/_SUCCESS"))
+    return next(v for v in reversed(written_versions(spark, path)) if exists(spark, f"{path}/v={v}/_SUCCESS"))
 
 
 def published_profiles(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -251,7 +252,7 @@ def published_profiles(spark: SparkSession, path: str, version: int | None = Non
 def _profiles_for(spark: SparkSession, path: str, out_dir: str, batch_id: int) -> DataFrame:
     """The newest profiles when a batch first ran. The choice is kept as an empty folder, so a replay makes it again."""
     chosen = f"{out_dir}/profiles_used/batch_id={batch_id}"
-    if not (versions := _versions(spark, chosen)):
+    if not (versions := written_versions(spark, chosen)):
         versions = [_newest_profiles(spark, path)]
         _folder(spark, f"{chosen}/v={versions[0]}", create=True)
     return published_profiles(spark, path, versions[0])
@@ -275,7 +276,7 @@ def start_scoring(spark: SparkSession, messages: DataFrame, lookup: DataFrame, g
     ``lookup`` is where the first run starts; a resumed run goes on with its own. With ``profiles``, a folder that
     ``publish_profiles`` writes to, each micro-batch takes up the newest spending limits and scores there.
     """
-    if not _versions(spark, f"{out_dir}/lookup/whole"):
+    if not written_versions(spark, f"{out_dir}/lookup/whole"):
         lookup.select(*LOOKUP_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/lookup/whole/v=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
