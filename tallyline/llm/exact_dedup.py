@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.rows import BLANKS, read_documents, row_key, rows_of, saved
+from tallyline.llm.rows import BLANKS, read_documents, row_key, rows_of
 from tallyline.session import table_name, work_dir
+from tallyline.sources.tables import saved
 
 INDEX_SCHEMA = "digest string, keep_id long, batch string"
 

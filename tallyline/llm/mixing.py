@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.rows import WORD, read_documents, row_key, rows_of, saved
+from tallyline.llm.rows import WORD, read_documents, row_key, rows_of
+from tallyline.sources.tables import saved
 
 #: Parts into which a source's queue is cut, so that running totals of a large source spread over many tasks.
 QUEUE_PARTS = 4096

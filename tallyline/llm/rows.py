@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.session import work_dir
-
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -16,16 +14,6 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a narrow intermediate table once to the shared work folder and read it from there.
-
-    Later steps start from these files, also after the loss of an executor.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def row_key(docs: DataFrame) -> Column:
     """Identifies a row of ``docs`` by its id and digests of its text and of its other columns; only repeated rows share a key.
 

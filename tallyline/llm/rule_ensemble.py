@@ -16,7 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.rows import WORD, read_documents, saved
+from tallyline.llm.rows import WORD, read_documents
+from tallyline.sources.tables import saved
 
 #: Bound of the labelled rows that the model is fitted on; with more labels, a share drawn by hash is used.
 TRAINING_ROWS = 20_000

@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.components import connected_components
-from tallyline.llm.rows import read_documents, row_key, rows_of, saved
+from tallyline.llm.rows import read_documents, row_key, rows_of
+from tallyline.operators.components import connected_components
 from tallyline.session import ship_package
+from tallyline.sources.tables import saved
 
 SEED = 42
 #: Most fingerprints in a tile: two tiles and the matrix of their distances fit a few megabytes.

@@ -4,7 +4,7 @@ import xxhash
 from odd_rows import by_row, clashing, odd_documents, prose, table
 
 from tallyline.llm import simhash
-from tallyline.llm.components import connected_components
+from tallyline.operators.components import connected_components
 
 
 def plain_fingerprint(text):
