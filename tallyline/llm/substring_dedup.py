@@ -37,6 +37,8 @@ GROUP_STRETCHES = 4_000
 HOT_ANCHORS = 1_000
 #: Suffixes sorted at once; with 35 words each these are some 10 MB.
 SORTED_SUFFIXES = 40_000
+#: Whole windows that a task remembers having sent to their groups.
+REMEMBERED = 200_000
 #: Number of windows that stands for all windows of a text.
 WHOLE_TEXT = 2**30
 #: Odd factors of two independent hashes.
@@ -93,13 +95,15 @@ def find_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def cut_suffixes(located: DataFrame, window: int) -> DataFrame:
-    """The suffixes of each text at its repeated anchors: prefix, whole, doc, digest, start, windows, words.
+    """The suffixes of each text at its repeated anchors: prefix, whole, known, doc, digest, start, windows, words.
 
     A row is a stretch of windows with the hashes of its words; for large groups (``whole``), it is a single
-    window, with a second hash of it instead.
+    window, with a second hash of it instead. Two copies of a window show its group that it repeats. A task that has sent
+    two marks all others as ``known`` to repeat and spreads them, so that no group gets all copies of a common window.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[tuple[int, bytes], int] = {}
         for batch in batches:
             for doc, digest, text, stretches in zip(*(batch.column(c) for c in ("doc", "digest", "text", "stretches"))):
                 words, rows = word_hashes(text.as_py().encode().split()), []
@@ -110,17 +114,22 @@ def cut_suffixes(located: DataFrame, window: int) -> DataFrame:
                         if wholes is None:
                             wholes = phrase_hashes(words, window).view(np.int64)
                             checks = phrase_hashes(words, window, OTHER_FACTOR)
-                        rows += [(int(wholes[n]), True, n, 1, checks[n].tobytes()) for n in range(start, end)]
+                        if len(sent) > REMEMBERED:
+                            sent.clear()
+                        for n in range(start, end):
+                            suffix = int(wholes[n]), checks[n].tobytes()
+                            sent[suffix] = times = sent.get(suffix, 0) + 1
+                            rows.append((suffix[0] if times < 3 else digest.as_py() ^ n, True, times > 2, n, 1, suffix[1]))
                     else:
-                        rows.append((s["anchor"], False, start, end - start, words[start:end + window - 1].tobytes()))
-                prefix, whole, start, count, spans = zip(*rows)
+                        rows.append((s["anchor"], False, False, start, end - start, words[start:end + window - 1].tobytes()))
+                prefix, whole, known, start, count, spans = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefix, pa.int64()), pa.array(whole), pa.array([doc.as_py()] * len(rows), pa.int64()),
+                    [pa.array(prefix, pa.int64()), pa.array(whole), pa.array(known), pa.array([doc.as_py()] * len(rows), pa.int64()),
                      pa.array([digest.as_py()] * len(rows), pa.int64()), pa.array(start, pa.int32()),
                      pa.array(count, pa.int32()), pa.array(spans, pa.binary())],
-                    ["prefix", "whole", "doc", "digest", "start", "windows", "words"])
+                    ["prefix", "whole", "known", "doc", "digest", "start", "windows", "words"])
 
-    return located.mapInArrow(cut, "prefix long, whole boolean, doc long, digest long, start int, windows int, words binary")
+    return located.mapInArrow(cut, "prefix long, whole boolean, known boolean, doc long, digest long, start int, windows int, words binary")
 
 
 def repeated_suffixes(prefix: np.ndarray, spans: list[bytes], counts: np.ndarray, window: int) -> np.ndarray:
@@ -163,7 +172,8 @@ def read_subtrees(suffixes: DataFrame, window: int) -> DataFrame:
             pairs = windows(rows)
             alike = (pairs[1:] == pairs[:-1]).all(axis=1)
             ends = [before is not None and (before == pairs[0]).all()], [after is not None and (after == pairs[-1]).all()]
-            return runs(rows, np.concatenate([ends[0], alike]) | np.concatenate([alike, ends[1]]))
+            known = rows["known"].to_numpy()
+            return runs(rows, known | np.concatenate([ends[0], alike]) | np.concatenate([alike, ends[1]]))
         return runs(rows, repeated_suffixes(prefix, rows["words"].to_pylist(), rows["windows"].to_numpy(), window))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

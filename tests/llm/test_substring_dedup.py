@@ -5,6 +5,7 @@ import pytest
 from odd_rows import by_row, clashing, odd_documents, prose, table
 
 from tallyline.llm import substring_dedup
+from tallyline.llm.substring_dedup import read_subtrees
 
 
 def expected(rows, window):
@@ -37,5 +38,18 @@ def test_removal_equals_counting_all_windows(spark, rows, monkeypatch, group, su
     assert by_row(map(tuple, got.collect())) == expected(rows, 35)
 
 
+def test_copies_of_a_common_window_do_not_all_meet_in_its_group(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "GROUP_STRETCHES", 1)
+    monkeypatch.setattr(substring_dedup, "read_subtrees", lambda suffixes, window: groups.append(suffixes) or read(suffixes, window))
+    groups, read = [], read_subtrees
+    rng = random.Random(2)
+    common = prose(rng, 35)
+    rows = [(n, f"{prose(rng, 5)} {common} {n}", None, None) for n in range(400)]
+    docs = table(spark, rows).coalesce(2)
+    assert by_row(map(tuple, substring_dedup.remove_repeats(docs, 35).collect())) == expected(rows, 35)
+    sizes = [r["count"] for r in groups[0].groupBy("prefix").count().collect()]
+    assert sum(sizes) >= 400 and max(sizes) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_empty_table(spark):
     assert substring_dedup.remove_repeats(table(spark, [])).count() == 0
