@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ...functions.dates import DAY_FIRST, strict_timestamp
 from ...operators.dedup import keep_first
+from ...operators.filters import rows_where
 from ...operators.ordering import asc, desc
 from ...session import work_dir
 from .common import postcode_text, strip_blanks
@@ -29,8 +30,8 @@ def read_staging(spark: SparkSession, base: str) -> DataFrame:
 
 def classify_staged(staging: DataFrame) -> DataFrame:
     """Staged rows with the parsed instant ``_ts`` and ``reject_reason`` (null when valid)."""
-    ts = strict_timestamp(strip_blanks(F.col("transaction_dt")), DAY_FIRST)
-    return staging.withColumn("_ts", ts).withColumn(
+    stripped = staging.withColumn("_text", strip_blanks(F.col("transaction_dt")))
+    return stripped.withColumn("_ts", strict_timestamp(F.col("_text"), DAY_FIRST)).drop("_text").withColumn(
         "reject_reason",
         F.when(F.col("_ts").isNull(), F.lit("bad_time")).when(F.col("amount").isNull(), F.lit("no_amount")),
     )
@@ -38,7 +39,9 @@ def classify_staged(staging: DataFrame) -> DataFrame:
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Valid staged rows in the transaction schema, repeats still present."""
-    return classified.where(F.col("reject_reason").isNull()).select(
+    return rows_where(
+        classified,
+        F.col("reject_reason").isNull(),
         "card_id",
         F.col("_ts").alias("transaction_dt"),
         "member_id",

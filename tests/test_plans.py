@@ -3,7 +3,7 @@
 import pytest
 
 from tallyline.plans import customers
-from tallyline.plans.fraud import history, profile, scoring
+from tallyline.plans.fraud import history, load, profile, scoring
 from tallyline.plans.workforce import joins, ranking
 
 
@@ -31,3 +31,14 @@ def test_top_ten_per_card_is_limited_before_the_shuffle(spark, small):
 
 def test_customer_scan_reads_only_the_key(spark, small):
     assert "customer_email" not in _plan(customers.orphan_orders(spark, small))
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_staged_times_are_parsed_once(spark, small):
+    txns = load.clean_transactions(load.read_staging(spark, small))
+    later = txns.join(txns.groupBy("card_id", "transaction_dt").count(), ["card_id", "transaction_dt"])
+    assert _optimized(txns).count("make_timestamp_ntz(") == 1
+    assert _optimized(later).count("make_timestamp_ntz(") == 2  # once for each side
