@@ -3,7 +3,7 @@
 import pytest
 
 from tallyline.plans import customers
-from tallyline.plans.fraud import history, load, profile, scoring
+from tallyline.plans.fraud import history, load, messages, profile, scoring
 from tallyline.plans.workforce import joins, ranking
 
 
@@ -42,3 +42,8 @@ def test_staged_times_are_parsed_once(spark, small):
     later = txns.join(txns.groupBy("card_id", "transaction_dt").count(), ["card_id", "transaction_dt"])
     assert _optimized(txns).count("make_timestamp_ntz(") == 1
     assert _optimized(later).count("make_timestamp_ntz(") == 2  # once for each side
+
+
+def test_messages_are_parsed_once(spark, small):
+    plan = _optimized(scoring.incoming_swipes(messages.decode(messages.read_messages(spark, small))))
+    assert plan.count("from_json(") == plan.count("parseJson(") == 1
