@@ -62,15 +62,15 @@ def _place(micros: Column, msg_id: Column, lat: str, lon: str) -> Column:
     return F.struct(micros.alias("micros"), msg_id.alias("msg_id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
 
 
-def _fold(swipes: DataFrame, starts: DataFrame | None, max_speed: float, order: list[str]) -> DataFrame:
+def _fold(swipes: DataFrame, starts: DataFrame | None, max_speed: float, order: list[str], how: str = "inner") -> DataFrame:
     """The swipes of the segments in ``starts``, folded from the place ``given`` there, or else the lookup's.
 
-    Without ``starts``, all segments start from the lookup's place.
+    Without ``starts``, all segments start from the lookup's place; with a ``left`` join, those that aren't in it do.
     """
     known = F.when(F.col("last_txn_time").isNotNull(), _place(
         epoch_micros(F.col("last_txn_time")), F.lit(None).cast("long"), "l_lat", "l_lon"))
     start = F.coalesce("given", known)
-    started = swipes.join(starts.select(*KEYS, "given"), KEYS) if starts else swipes.withColumn("given", F.lit(None))
+    started = swipes.join(starts.select(*KEYS, "given"), KEYS, how) if starts else swipes.withColumn("given", F.lit(None))
     rows = started.withColumns(
         {f"_start_{name}": start[name] for name in ("micros", "lat", "lon")} | {name: F.lit(False) for name in FOUND[1:]})
     # A stated number of tasks, so that adaptive execution does not merge the segments into a few. Dealt by a hash
@@ -130,14 +130,17 @@ def judge_arrivals(events: DataFrame, max_speed: float, segment_swipes: int = SE
     """
     ship_package(events.sparkSession)
     cards = events.groupBy("card_id").agg(F.count("*").alias("_n"), F.min("msg_id").alias("_first"), F.max("msg_id").alias("_last"))
-    busy = cards.where(F.col("_n") > segment_swipes)
+    # At most one card, and one segment, for some ``segment_swipes`` events, so both are sent to where the events are.
+    busy = F.broadcast(cards.where(F.col("_n") > segment_swipes).checkpoint())
     width = (F.col("_last") - F.col("_first") + 1) / F.ceil(F.col("_n") / segment_swipes)
     swipes = events.join(busy, "card_id", "left").withColumns({
         "_micros": epoch_micros(F.col("transaction_dt")), "_cand": ~(F.col("score_rule") | F.col("amount_rule")),
         "_segment": F.coalesce(F.floor((F.col("msg_id") - F.col("_first")) / width), F.lit(0)),
     }).drop("_n", "_first", "_last")
-    # Without a busy card, no segment has a predecessor to wait for.
-    starts = None if busy.isEmpty() else _settled(swipes, max_speed, ["msg_id"])
-    judged = _fold(swipes, starts, max_speed, ["msg_id"])
+    # Only segments of busy cards have a predecessor to wait for.
+    starts = None
+    if not busy.isEmpty():
+        starts = F.broadcast(_settled(swipes.join(busy, "card_id", "left_semi"), max_speed, ["msg_id"]).select(*KEYS, "given"))
+    judged = _fold(swipes, starts, max_speed, ["msg_id"], "left")
     return judged.select(*events.columns, F.col("_too_fast").alias("speed_rule"), F.col("_late").alias("is_late"),
                          F.when(F.col("_cand"), "GENUINE").otherwise("FRAUD").alias("status"))
