@@ -127,15 +127,16 @@ def score_events(
         current = scored.select(*events.columns, F.col("_next").alias("_cand")).checkpoint()
 
 
-def prepared_events(spark: SparkSession, base: str, lookup_table: str | None = None) -> DataFrame:
+def prepared_events(spark: SparkSession, base: str, lookup_table: str | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Incoming swipes enriched with the lookup and coordinates, with base rules.
 
-    The lookup is built from history, or read from ``lookup_table``, such as the hourly batch publishes. That table is bucketed by
-    card, so only the swipes are shuffled to meet it.
+    The lookup is ``lookup``, or read from ``lookup_table``, such as the hourly batch publishes, or else built from history. That
+    table is bucketed by card, so only the swipes are shuffled to meet it.
     """
     geo = read_geo(spark, base)
     events = incoming_swipes(decode(read_messages(spark, base)))
-    lookup = spark.table(lookup_table) if lookup_table else card_lookup(spark, base)
+    if lookup is None:
+        lookup = spark.table(lookup_table) if lookup_table else card_lookup(spark, base)
     return base_rules(enrich(events, lookup, geo))
 
 

@@ -9,10 +9,10 @@ from ..plans.fraud.load import clean_transactions, read_staging
 from ..plans.fraud.profile import card_profile_rows
 from ..plans.fraud.schemas import TRANSACTION_COLUMNS
 from ..plans.fraud.scores import parse_scores, read_score_lines
-from ..plans.fraud.scoring import read_geo, score_transactions_genuine
+from ..plans.fraud.scoring import prepared_events, read_geo, score_events
 from ..session import published_dir, work_dir
-from .jobs import stream_ledger_sink
-from .swipes import exists, publish_profiles
+from .jobs import scored_run, stream_ledger_sink
+from .swipes import exists, first_lookup, ledger_rows, ledger_view, publish_profiles
 
 
 def whole_ledger(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -88,8 +88,10 @@ def correct_late_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
     All swipes take part in the new judgement, also those that a later message has replaced in the ledger.
     """
-    live = stream_ledger_sink(spark, base).withColumnRenamed("status", "live_status")
-    judged = score_transactions_genuine(spark, base).select("msg_id", "status")
+    run = scored_run(spark, base, "correct_late_verdicts_live")
+    live = ledger_view(ledger_rows(spark, run)).withColumnRenamed("status", "live_status")
+    # Both judgements start from the same lookup, which is built once.
+    judged = score_events(prepared_events(spark, base, lookup=first_lookup(spark, run)), "genuine").select("msg_id", "status")
     path = work_dir(spark, "correct_late_verdicts")
     live.join(judged, "msg_id", "left").select(
         "card_id", "transaction_dt", "msg_id", "amount", "postcode", "live_status", "status",
