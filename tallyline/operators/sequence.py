@@ -56,11 +56,17 @@ def with_rows_before(df: DataFrame, key: str, order: str, bucket: Column, before
     Adds ``_segment`` and ``_carried``, true for the up to ``before`` rows repeated from the segment before. A window over (key,
     _segment) then sees ``before`` earlier rows for every row that isn't carried, while a hot key spreads over as many tasks as
     it has segments. ``bucket`` must not decrease along ``order``; rows are numbered within buckets first, and only one count per
-    (key, bucket) is added up along a key.
+    (key, bucket) is added up along a key. Only keys with more than ``segment_rows`` rows are cut. Rows without a key are left out.
+
+    ``df`` is read several times, so it should be a table and not the plan of one.
     """
     if not 0 < before <= segment_rows:
         raise ValueError("a segment must hold the rows to carry over")
-    bucketed = df.withColumn("_rb_b", bucket)
+    # At most one key for every ``segment_rows`` rows.
+    busy = F.broadcast(df.groupBy(key).count().where(F.col("count") > segment_rows).select(key))
+    whole = df.where(F.col(key).isNotNull()).join(busy, key, "left_anti").withColumns(
+        {"_segment": F.lit(0).cast("long"), "_carried": F.lit(False)})
+    bucketed = df.join(busy, key, "left_semi").withColumn("_rb_b", bucket)
     earlier = Window.partitionBy(key).orderBy("_rb_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucketed.groupBy(key, "_rb_b").agg(F.count("*").alias("_rb_n")).select(
         key, "_rb_b", F.coalesce(F.sum("_rb_n").over(earlier), F.lit(0)).alias("_rb_offset"))
@@ -69,5 +75,6 @@ def with_rows_before(df: DataFrame, key: str, order: str, bucket: Column, before
     placed = bucketed.join(offsets, [key, "_rb_b"]).withColumn("_rb_at", position)
     own, last_rows = F.floor(F.col("_rb_at") / segment_rows), F.col("_rb_at") % segment_rows >= segment_rows - before
     segments = F.when(last_rows, F.array(own, own + 1)).otherwise(F.array(own))
-    return (placed.withColumn("_rb_own", own).withColumn("_segment", F.explode(segments))
-            .withColumn("_carried", F.col("_segment") > F.col("_rb_own")).drop("_rb_b", "_rb_offset", "_rb_at", "_rb_own"))
+    cut = placed.withColumn("_rb_own", own).withColumn("_segment", F.explode(segments)).withColumn(
+        "_carried", F.col("_segment") > F.col("_rb_own"))
+    return whole.unionByName(cut.drop("_rb_b", "_rb_offset", "_rb_at", "_rb_own"))

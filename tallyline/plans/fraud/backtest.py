@@ -30,28 +30,24 @@ def known_before(txns: DataFrame, scores: DataFrame, n: int = PROFILE_ROWS, segm
     Adds score, mean and sd of amounts (their spending limit is mean plus some sd), last_txn_time and last_txn_zip. All are null
     where no earlier transaction, of the ``n`` latest, is by a member with a score.
     """
-    scored = txns.join(scores.withColumnRenamed("score", "_score"), "member_id", "left")
-    cut = with_rows_before(scored, "card_id", "transaction_dt", hour_bucket(F.col("transaction_dt"), 24), n, segment_rows)
-    before = Window.partitionBy("card_id", "_segment").orderBy("transaction_dt").rowsBetween(-n, -1)
+    cut = with_rows_before(txns, "card_id", "transaction_dt", hour_bucket(F.col("transaction_dt"), 24), n, segment_rows).join(
+        scores.withColumnRenamed("score", "_score"), "member_id", "left")
+    in_time = Window.partitionBy("card_id", "_segment").orderBy("transaction_dt")
     rated = F.when(F.col("_score").isNotNull(), F.struct(
         "member_id", F.col("amount").cast("double").alias("amount"), F.col("_score").alias("score"), "transaction_dt"))
     seen = cut.withColumns({
-        "_rated": F.collect_list(rated).over(before),  # leaves out nulls
-        "_sd": F.stddev_samp(rated["amount"]).over(before),
-        "_zip": F.last("postcode").over(before),
+        **{f"_{i}": F.lag(rated, i).over(in_time) for i in range(1, n + 1)},
+        "_sd": F.stddev_samp(rated["amount"]).over(in_time.rowsBetween(-n, -1)),
+        "_zip": F.lag("postcode").over(in_time),
     }).where(~F.col("_carried"))
-    last = F.try_element_at("_rated", F.lit(-1))
-    own = F.transform(F.filter("_rated", lambda r: r["member_id"] == F.col("_last.member_id")), lambda r: r["amount"])
-    return seen.withColumn("_last", last).select(
-        *txns.columns, F.col("_last.score").alias("score"), _mean(own).alias("mean"), F.col("_sd").alias("sd"),
+    own = [F.when(F.col(f"_{i}.member_id") == F.col("_last.member_id"), F.col(f"_{i}.amount")) for i in range(n, 0, -1)]
+    total, count = sum(F.coalesce(x, F.lit(0.0)) for x in own), sum(x.isNotNull().cast("int") for x in own)
+    return seen.withColumn("_last", F.coalesce(*(f"_{i}" for i in range(1, n + 1)))).select(
+        *txns.columns, F.col("_last.score").alias("score"), F.try_divide(total, count).alias("mean"), F.col("_sd").alias("sd"),
         F.col("_last.transaction_dt").alias("last_txn_time"),
         F.when(F.col("_last").isNotNull(), F.col("_zip")).alias("last_txn_zip"))
 
 
-def _mean(amounts: Column) -> Column:
-    return F.aggregate(amounts, F.lit(0.0), lambda total, x: total + x) / F.nullif(F.size(amounts), F.lit(0))
-
-
 def with_travel(known: DataFrame, geo: DataFrame) -> DataFrame:
     """Add distance_km and hours since the card's last place, null where a place or time is unknown."""
     here = geo.select("postcode", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
@@ -76,7 +72,9 @@ def speed_fires(max_speed: float) -> Column:
 
 
 def read_known(spark: SparkSession, base: str) -> DataFrame:
-    txns = clean_transactions(read_staging(spark, base))
+    path = work_dir(spark, "judged_history")
+    clean_transactions(read_staging(spark, base)).write.parquet(path)
+    txns = spark.read.parquet(path)
     return with_travel(known_before(txns, parse_scores(read_score_lines(spark, base))), read_geo(spark, base))
 
 

@@ -78,3 +78,8 @@ def test_short_segments_change_nothing(spark, small):
     assert sorted(map(repr, whole.collect())) == sorted(map(repr, cut.collect()))
     segments = backtest.with_rows_before(txns, "card_id", "transaction_dt", F.to_date("transaction_dt"), 10, 16)
     assert segments.groupBy("card_id", "_segment").count().agg(F.max("count")).first()[0] <= 26
+
+
+def test_history_is_cleaned_once(spark, small):
+    """Segments take several looks at the transactions, which therefore come from a table and not from staged text."""
+    assert not any("card_txn_staging" in file for file in backtest.read_known(spark, small).inputFiles())
