@@ -10,7 +10,7 @@ staged rows, so loading twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions.dates import DAY_FIRST, strict_timestamp
@@ -54,7 +54,21 @@ def typed_rows(classified: DataFrame) -> DataFrame:
 
 def clean_transactions(staging: DataFrame) -> DataFrame:
     """The loaded transaction table: one row per (card_id, transaction_dt)."""
-    rows = typed_rows(classify_staged(staging))
+    return without_repeats(typed_rows(classify_staged(staging)))
+
+
+def latest_transactions(staging: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest rows of each card in the loaded transaction table.
+
+    Repeats share their time, so they are settled among the rows of each card's ``n`` latest times only. The rest of the history
+    isn't dealt out by card and time.
+    """
+    newest = Window.partitionBy("card_id").orderBy(F.col("transaction_dt").desc())
+    rows = typed_rows(classify_staged(staging)).withColumn("_time", F.dense_rank().over(newest))
+    return without_repeats(rows.where(F.col("_time") <= n))
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["card_id", "transaction_dt"], REPEAT_ORDER, combine=False).select(
         *TRANSACTION_COLUMNS
     )

@@ -16,11 +16,13 @@ from ...operators.ordering import desc
 from ...operators.upsert import keyed_upsert
 from ...session import table_name, work_dir
 from ...sources.tables import write_bucketed
-from .load import LOADED_TRANSACTIONS_SQL, clean_transactions, read_staging
+from .load import LOADED_TRANSACTIONS_SQL, clean_transactions, latest_transactions, read_staging
 from .scores import MEMBER_SCORES_SQL, parse_scores, read_score_lines
 
 LOOKUP_COLUMNS = ["card_id", "member_id", "ucl", "score", "last_txn_time", "last_txn_zip"]
 LOOKUP_ORDER = [desc("last_txn_time"), desc("member_id")]
+#: Latest transactions of a card that its profiles are made of.
+PROFILED = 10
 #: Transaction columns that profiles are made of.
 PROFILED_COLUMNS = ["card_id", "member_id", "amount", "postcode", "transaction_dt"]
 
@@ -36,7 +38,7 @@ def latest_per_card(txns: DataFrame, n: int = 10, name: str = "txn_rank") -> Dat
     return txns.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
 
 
-def card_profile_rows(txns: DataFrame, scores: DataFrame, n: int = 10, sigmas: float = 3.0) -> DataFrame:
+def card_profile_rows(txns: DataFrame, scores: DataFrame, n: int = PROFILED, sigmas: float = 3.0) -> DataFrame:
     """Profiles per (card_id, member_id) from loaded transactions and member scores."""
     top = latest_per_card(txns.select(*PROFILED_COLUMNS), n, "_rank")
     by_card = Window.partitionBy("card_id")
@@ -64,12 +66,11 @@ def merge_lookup(existing: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def card_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The lookup built from all loaded transactions and current scores."""
-    return one_per_card(card_profile_rows(clean_transactions(read_staging(spark, base)),
-                                          parse_scores(read_score_lines(spark, base))))
+    return one_per_card(card_profile(spark, base))
 
 
 def card_profile(spark: SparkSession, base: str) -> DataFrame:
-    return card_profile_rows(clean_transactions(read_staging(spark, base)), parse_scores(read_score_lines(spark, base)))
+    return card_profile_rows(latest_transactions(read_staging(spark, base), PROFILED), parse_scores(read_score_lines(spark, base)))
 
 
 def refresh_card_lookup(spark: SparkSession, base: str, cutoff: str = "2025-06-01 00:00:00") -> DataFrame:

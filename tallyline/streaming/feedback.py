@@ -40,10 +40,16 @@ def card_profile_feedback(spark: SparkSession, base: str, profiles: str | None =
 
 
 def publish_ledger(ledger: DataFrame, path: str) -> None:
-    """Write the ledger under its row key ``card~time``, in key order, so that files cover narrow key ranges."""
+    """Write the ledger under its row key ``card~time``, in key order, so that files cover narrow key ranges.
+
+    Key ranges are found by reading all rows before they are dealt out, so the ledger is made and written once before that.
+    """
+    spark = ledger.sparkSession
+    rows = work_dir(spark, "ledger_rows")
+    ledger.write.parquet(rows)
     key = F.concat_ws("~", F.col("card_id").cast("string"), F.date_format("transaction_dt", "yyyy-MM-dd HH:mm:ss"))
-    keyed = ledger.select(key.alias("row_key"), "card_id", "transaction_dt", "member_id", "amount", "postcode", "pos_id",
-                          "status")
+    keyed = spark.read.parquet(rows).select(key.alias("row_key"), "card_id", "transaction_dt", "member_id", "amount", "postcode",
+                                            "pos_id", "status")
     keyed.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(path)
 
 

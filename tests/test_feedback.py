@@ -1,5 +1,7 @@
 """The ledger of history and live verdicts, against plain dictionaries."""
 
+import tempfile
+
 import pytest
 
 from tallyline.plans.fraud.load import clean_transactions, read_staging
@@ -24,6 +26,20 @@ def test_ledger_holds_every_key_once_and_finds_cards(spark, small, ledger):
     assert feedback.find_card(keyed, card // 10).count() == 0
 
 
+def test_publishing_makes_each_ledger_row_once(spark, small):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    txns = spark.createDataFrame(clean_transactions(read_staging(spark, small)).limit(500).collect())
+    path = tempfile.mkdtemp(prefix="tallyline-ledger-")
+    feedback.publish_ledger(txns.mapInPandas(counted, txns.schema), path)
+    assert spark.read.parquet(path).count() == made.value == 500
+
+
 def test_profiles_count_genuine_swipes_only(spark, small, ledger):
     latest = {}
     for (card, time), r in ledger.items():
