@@ -33,13 +33,18 @@ FOUND = ["_cand", "_too_fast", "_late"]
 SEGMENT_SWIPES = 20_000
 
 
+def python_values(column: pa.Array) -> list:
+    """A column as Python values, None where missing, or NaN among floats. Far faster than Arrow's own way by single scalars."""
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def fold_segments(batches: Iterator[pa.RecordBatch], max_speed: float) -> Iterator[pa.RecordBatch]:
     """Find swipes out of reach of the card's last place, and clear their ``_cand``; rows come sorted by segment and order."""
     segment = last = None
     for batch in batches:
         found = []
-        keys = zip(*(batch[name].to_pylist() for name in KEYS))
-        for key, (micros, lat, lon, candidate, *start) in zip(keys, zip(*(batch[name].to_pylist() for name in FOLDED))):
+        keys = zip(*(python_values(batch[name]) for name in KEYS))
+        for key, (micros, lat, lon, candidate, *start) in zip(keys, zip(*(python_values(batch[name]) for name in FOLDED))):
             if key != segment:
                 segment, last = key, start
             too_fast = late = False
