@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.fraud.load import clean_transactions, read_staging
-from ..plans.fraud.profile import card_profile_rows
+from ..plans.fraud.profile import card_profile_rows, one_per_card
 from ..plans.fraud.schemas import TRANSACTION_COLUMNS
 from ..plans.fraud.scores import parse_scores, read_score_lines
 from ..plans.fraud.scoring import prepared_events, read_geo, score_events
 from ..session import published_dir, work_dir
-from .jobs import scored_run, stream_ledger_sink
+from .jobs import scored_run
 from .swipes import exists, first_lookup, ledger_rows, ledger_view, publish_profiles
 
 
@@ -22,7 +22,13 @@ def whole_ledger(history: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return whole_ledger(clean_transactions(read_staging(spark, base)), stream_ledger_sink(spark, base))
+    """The ledger of history and live verdicts. History is cleaned once, for the first lookup and for the ledger."""
+    path = work_dir(spark, "ledger_history")
+    clean_transactions(read_staging(spark, base)).write.parquet(path)
+    history = spark.read.parquet(path)
+    lookup = one_per_card(card_profile_rows(history, parse_scores(read_score_lines(spark, base))))
+    run = scored_run(spark, base, "ledger_live", lookup)
+    return whole_ledger(history, ledger_view(ledger_rows(spark, run)))
 
 
 def card_profile_feedback(spark: SparkSession, base: str, profiles: str | None = None) -> DataFrame:

@@ -73,3 +73,11 @@ def test_verdicts_are_given_again_in_time_order(spark, small):
     assert {r.msg_id: (r.live_status, r.status, r.corrected) for r in rows} == {
         n: (r.status, again[n], again[n] != r.status) for n, r in live.items()}
     assert len(rows) == len(live)
+
+
+def test_ledger_and_first_lookup_share_one_cleaned_history(spark, small, monkeypatch):
+    cleaned = []
+    monkeypatch.setattr(feedback, "clean_transactions", lambda staging: cleaned.append(1) or clean_transactions(staging))
+    monkeypatch.setattr(jobs, "card_lookup", lambda *_: pytest.fail("history is cleaned again"))
+    assert feedback.read_ledger(spark, small).count() > 0
+    assert len(cleaned) == 1
